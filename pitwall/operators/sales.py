@@ -55,7 +55,8 @@ def ticket_state(tickets: DataFrame, price_tiers: DataFrame, order_items: DataFr
         .join(tiers, "price_tier_id", "left")
         .select(
             "ticket_id",
-            ((F.col("is_sold") == F.lit(False)) & F.col("_has_item").isNull()).alias("is_available"),
+            # A NULL sold flag is not "unsold": such a ticket is not for sale.
+            (F.coalesce(F.col("is_sold") == F.lit(False), F.lit(False)) & F.col("_has_item").isNull()).alias("is_available"),
             "price",
         )
     )
