@@ -537,3 +537,50 @@ def order_total_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Orders whose total differs from the sum of their item prices."""
     c = _cat(spark, base)
     return integrity.order_total_mismatch(c["ticket_orders"], c["order_items"])
+
+
+# ---- streams -------------------------------------------------------------------
+# Each stream job reads its table as a stream, processes everything available in
+# micro-batches under a fresh state folder, and returns the state it ends in.
+
+def live_standings(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Driver standings kept current as result submissions stream in."""
+    c = _cat(spark, base)
+    standings, _ = live_standings_run(spark, c, root or scratch_path(spark, "live-standings"))
+    return standings
+
+
+def live_standings_run(spark: SparkSession, c: Catalog, root: str):
+    from pitwall.streaming.standings import run_live_standings
+
+    return run_live_standings(spark, c.stream("app_requests"), c["race_sessions"], c["grand_prix"], root)
+
+
+def live_leaderboard(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Every board's top ten kept current as score calls stream in."""
+    from pitwall.streaming.leaderboards import run_live_leaderboard
+
+    c = _cat(spark, base)
+    _, top = run_live_leaderboard(spark, c.stream("app_requests"), root or scratch_path(spark, "live-leaderboard"))
+    return top
+
+
+def live_ticket_sales(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Outcome of every sale call, sold as the calls stream in."""
+    from pitwall.streaming.sales import run_live_ticket_sales
+
+    c = _cat(spark, base)
+    return run_live_ticket_sales(
+        spark, c.stream("app_requests"), c["tickets"], c["price_tiers"], c["users"], c["ticket_orders"],
+        c["order_items"], root or scratch_path(spark, "live-ticket-sales"), RUN_AT,
+    )
+
+
+def ingest_laps_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """One document per session and driver, folded from the streamed laps."""
+    from pitwall.streaming.laps import run_ingest_laps
+
+    c = _cat(spark, base)
+    return run_ingest_laps(
+        spark, c.stream("lap_times"), telemetry.first_setups(_docs(c)), root or scratch_path(spark, "ingest-laps")
+    )

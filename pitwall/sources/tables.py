@@ -61,6 +61,31 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     return conform(df, table, present)
 
 
+def read_stream(
+    spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read one table as a stream of the files that arrive at ``path``.
+
+    ``path`` is a folder that new files land in, or a single file (then its folder
+    is watched for that name only). Rows get the declared schema and defaults, as
+    with :func:`read_table`. ``max_files_per_trigger`` bounds each micro-batch.
+    """
+    from pitwall.streaming.state import is_directory
+
+    schema = SCHEMAS[table]
+    present = _file_columns(spark, path, "parquet")
+    kept = T.StructType([f for f in schema.fields if f.name in present])
+    reader = spark.readStream.schema(kept)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_directory(spark, path):
+        df = reader.parquet(path)
+    else:
+        folder, _, name = path.rstrip("/").rpartition("/")
+        df = reader.option("pathGlobFilter", name).parquet(folder)
+    return conform(df, table, present)
+
+
 class Catalog:
     """The tables of one data set, read lazily from ``<base>/<table>.parquet``."""
 
@@ -78,6 +103,10 @@ class Catalog:
             self._cache[table] = read_table(self.spark, self.path(table), table, self.fmt)
         return self._cache[table]
 
+    def stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The table as a stream of arriving files."""
+        return read_stream(self.spark, self.path(table), table, max_files_per_trigger)
+
     def raw(self, table: str) -> DataFrame:
         """The stored rows as they are, for checks of the stored types themselves."""
         return self.spark.read.parquet(self.path(table))
