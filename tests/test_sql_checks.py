@@ -19,15 +19,20 @@ SQL_DIR = Path(jobs.__file__).parent / "sql"
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def dataset(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
-    return connect(sf001)
+def duck(dataset):
+    return connect(dataset)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_sql(spark, sf001, duck, name):
+def test_job_matches_sql(spark, dataset, duck, name):
     job = getattr(jobs, name)
-    got = job(spark, sf001)
+    got = job(spark, dataset)
     want = duck.execute((SQL_DIR / f"{name}.sql").read_text()).df()
     assert sorted(got.columns) == sorted(want.columns), (got.columns, list(want.columns))
     cols = list(want.columns)
