@@ -225,3 +225,33 @@ def order_total_mismatch(orders: DataFrame, order_items: DataFrame) -> DataFrame
     out = o.select("order_id", "status", "total", items_total.alias("items_total"),
                    F.coalesce("_items", F.lit(0)).cast("bigint").alias("items"))
     return out.where(F.col("total").isNull() | (F.col("total") != F.col("items_total")))
+
+
+def invalid_values(raw: DataFrame, table_name: str, schema, required: Sequence[str], id_col: str = "id") -> DataFrame:
+    """Values a table's rules reject: a required column that is NULL
+    (``missing_required``), or a stored value that does not convert to the declared
+    type (``bad_type``, e.g. text in a number column or a number too wide for it).
+
+    ``raw`` is the table as stored, with its own column types. Returns
+    ``table_name, row_id`` (text), ``column_name, rule``. Declared columns absent
+    from the stored table are skipped here; loading gives them their defaults.
+    """
+    checks = []
+    stored = set(raw.columns)
+    for field in schema.fields:
+        if field.name not in stored:
+            continue
+        col = F.col(field.name)
+        if field.name in required:
+            checks.append(F.when(col.isNull(), F.struct(F.lit(field.name).alias("c"), F.lit("missing_required").alias("r"))))
+        if raw.schema[field.name].dataType != field.dataType:
+            bad = col.isNotNull() & col.try_cast(field.dataType).isNull()
+            checks.append(F.when(bad, F.struct(F.lit(field.name).alias("c"), F.lit("bad_type").alias("r"))))
+    if not checks:
+        checks = [F.lit(None).cast("struct<c:string,r:string>")]
+    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    row_id = F.col(id_col).cast("string") if id_col in stored else F.lit(None).cast("string")
+    return (
+        raw.select(row_id.alias("row_id"), F.explode(found).alias("_v"))
+        .select(F.lit(table_name).alias("table_name"), "row_id", F.col("_v.c").alias("column_name"), F.col("_v.r").alias("rule"))
+    )

@@ -19,7 +19,7 @@ from pitwall.operators import changes, integrity, leaderboard, reports, results,
 from pitwall.operators.numbering import assign_ids, max_id
 from pitwall.operators.requests import apply_request_log as apply_log
 from pitwall.operators.requests import unit_outcomes as units_of
-from pitwall.schemas import LAP_COLUMNS
+from pitwall.schemas import LAP_COLUMNS, REQUIRED, SCHEMAS
 from pitwall.sources.documents import accepted_with_received, document_violations as doc_violations, load_documents
 from pitwall.sources.tables import TABLE_NAMES, Catalog, table_counts
 
@@ -522,6 +522,20 @@ def blocked_deletes(spark: SparkSession, base: str) -> DataFrame:
     return integrity.blocked_deletes(requested, kids)
 
 
+def invalid_values(spark: SparkSession, base: str) -> DataFrame:
+    """Required columns left NULL and stored values that do not fit their declared
+    type, over every table as stored."""
+    c = _cat(spark, base)
+    parts = [
+        integrity.invalid_values(c.raw(t), t, SCHEMAS[t], REQUIRED.get(t, ()), "seq" if t in ("app_requests", "telemetry_docs") else "id")
+        for t in TABLE_NAMES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def invalid_requests(spark: SparkSession, base: str) -> DataFrame:
     """Calls missing a needed argument or of an unknown kind."""
     return integrity.invalid_requests(_cat(spark, base)["app_requests"])
