@@ -34,8 +34,11 @@ def lap_history(laps: DataFrame, keys: DataFrame) -> DataFrame:
 
 def first_documents(docs: DataFrame) -> DataFrame:
     """Per key, the document loaded first (lowest seq): what a lookup returns."""
-    firsts = docs.groupBy(*KEY).agg(F.min("seq").alias("seq"))
-    return docs.join(firsts.select("seq"), "seq", "left_semi")
+    rest = [c for c in docs.columns if c not in KEY]
+    # One pass: the grouped min_by keeps the whole first document per key, so the
+    # documents are read (and parsed) once instead of once more for a join back.
+    firsts = docs.groupBy(*KEY).agg(F.min_by(F.struct(*rest), F.col("seq")).alias("_first"))
+    return firsts.select(*KEY, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*docs.columns)
 
 
 def find_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:

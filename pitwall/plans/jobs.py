@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.config import scratch_path
+from pitwall.config import materialize, scratch_path
 from pitwall.functions import at_instant
 from pitwall.operators import changes, integrity, leaderboard, reports, results, sales, search, telemetry
 from pitwall.operators.numbering import assign_ids, max_id
@@ -393,13 +393,15 @@ def lap_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def shape_consistency(spark: SparkSession, base: str) -> DataFrame:
     """Keys whose first document disagrees with the deduplicated flat laps."""
     c = _cat(spark, base)
-    return telemetry.shape_consistency(telemetry.dedupe_laps(c["lap_times"]), telemetry.first_documents(_docs(c)))
+    # The first documents feed three branches of the comparison; keep one copy.
+    firsts = materialize(telemetry.first_documents(_docs(c)))
+    return telemetry.shape_consistency(telemetry.dedupe_laps(c["lap_times"]), firsts)
 
 
 def backfill_laps_from_documents(spark: SparkSession, base: str) -> DataFrame:
     """Laps only the documents hold, with new ids above the current maximum."""
     c = _cat(spark, base)
-    docs = telemetry.first_documents(accepted_with_received(c["telemetry_docs"]))
+    docs = materialize(telemetry.first_documents(accepted_with_received(c["telemetry_docs"])))
     return telemetry.backfill_laps(c["lap_times"], docs, above=max_id(c["lap_times"]))
 
 

@@ -57,46 +57,111 @@ def decimal_value(v: Column, sql_type: str = "decimal(6,3)") -> Column:
     return F.when(_is_number(kind) | (kind == "STRING"), F.try_variant_get(v, "$", sql_type))
 
 
-def _parsed(docs: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("body"))
-    return docs.select("seq", "received_at", v.alias("_v")).withColumn(
-        "_is_object", F.coalesce(_kind(F.col("_v")).startswith("OBJECT"), F.lit(False))
+def _once(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """``df`` with ``fields`` computed exactly once per row.
+
+    The fields are produced by a generator (``inline`` of a one-element array), which
+    filters above cannot be pushed below; without it Catalyst would push a filter on
+    a derived column through the projection and re-evaluate the JSON parse or the
+    per-lap checks inside the filter and again in every projection that uses them.
+    """
+    row = F.struct(*[c.alias(k) for k, c in fields.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
+def _lap_fields(lap: Column) -> Column:
+    """Per lap element: whether it is an object, and its raw field values."""
+    return F.struct(
+        F.coalesce(_kind(lap).startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        *[_field(lap, f).alias(f) for f in LAP_FIELDS],
     )
 
 
+def _lap_kinds(lap: Column) -> Column:
+    """Per lap element: the JSON type and raw conversions of each field, once each."""
+    cols = [lap["is_object"].alias("is_object")]
+    for f in LAP_FIELDS:
+        cols += [_present(lap[f]).alias(f"{f}_present"), _kind(lap[f]).alias(f"{f}_kind")]
+    n = lap["lap_number"]
+    cols += [F.try_variant_get(n, "$", "int").alias("n_int"), F.try_variant_get(n, "$", "double").alias("n_double")]
+    cols.append(F.try_variant_get(lap["tyre_compound"], "$", "string").alias("tyre_text"))
+    for sec in SECTORS:
+        cols.append(F.try_variant_get(lap[sec], "$", "decimal(6,3)").alias(f"{sec}_decimal"))
+    return F.struct(*cols)
+
+
+def _number_kind(kind: Column) -> Column:
+    return kind.isin(*_INTEGER_KINDS) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+
+
 def _lap_checks(lap: Column) -> Column:
     """Per lap element: typed fields and whether each one converted."""
-    lap_number = _field(lap, "lap_number")
-    tyre = _field(lap, "tyre_compound")
+    nk = lap["lap_number_kind"]
+    lap_number = (
+        F.when(nk.isin(*_INTEGER_KINDS) | (nk == "STRING"), lap["n_int"])
+        .when(_number_kind(nk) & (lap["n_double"] == lap["n_int"].cast("double")), lap["n_int"])
+    )
+    tyre_is_text = lap["tyre_compound_kind"] == "STRING"
     checks = {
-        "is_object": F.coalesce(_kind(lap).startswith("OBJECT"), F.lit(False)),
-        "lap_number": integral(lap_number, "int"),
-        "lap_number_ok": ~_present(lap_number) | integral(lap_number, "int").isNotNull(),
-        "tyre_compound": F.when(_kind(tyre) == "STRING", F.try_variant_get(tyre, "$", "string")),
-        "tyre_ok": ~_present(tyre) | (_kind(tyre) == "STRING"),
+        "is_object": lap["is_object"],
+        "lap_number": lap_number,
+        "lap_number_ok": ~lap["lap_number_present"] | lap_number.isNotNull(),
+        "tyre_compound": F.when(tyre_is_text, lap["tyre_text"]),
+        "tyre_ok": ~lap["tyre_compound_present"] | tyre_is_text,
     }
-    for s in SECTORS:
-        raw = _field(lap, s)
-        checks[s] = decimal_value(raw)
-        checks[f"{s}_ok"] = ~_present(raw) | decimal_value(raw).isNotNull()
+    for sec in SECTORS:
+        kind = lap[f"{sec}_kind"]
+        value = F.when(_number_kind(kind) | (kind == "STRING"), lap[f"{sec}_decimal"])
+        checks[sec] = value
+        checks[f"{sec}_ok"] = ~lap[f"{sec}_present"] | value.isNotNull()
     return F.struct(*[c.alias(k) for k, c in checks.items()])
 
 
+def _spread(docs: DataFrame) -> DataFrame:
+    """Spread documents over the cluster's cores when the input arrives in fewer
+    splits than that (a single large file), since parsing is CPU work with no
+    shuffle before it. Inputs of many files are left as they are."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def _checked(docs: DataFrame) -> DataFrame:
-    """Parsed documents with typed ids, laps and per-field check results."""
-    p = _parsed(docs)
+    """Parsed documents with typed ids, laps and per-field check results.
+
+    Three stages, each evaluated once per document: the parse with the top-level
+    fields, the typed ids, and the per-lap checks, which run as a chain of array
+    transforms so that each raw lap field is looked up and typed only once.
+    """
+    parsed = _spread(docs.select("seq", "received_at", "body")).select(
+        "seq", "received_at", F.try_parse_json(F.col("body")).alias("_v")
+    )
     v = F.col("_v")
-    sid, did, laps = _field(v, "session_id"), _field(v, "driver_id"), _field(v, "laps")
-    setup = _field(v, "car_setup")
-    laps_kind = _kind(laps)
-    lap_array = F.when(laps_kind.startswith("ARRAY"), F.try_variant_get(laps, "$", "array<variant>"))
-    return p.select(
+    top = _once(parsed, ["seq", "received_at"], {
+        "_is_object": F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False)),
+        "_sid": _field(v, "session_id"),
+        "_did": _field(v, "driver_id"),
+        "_laps_raw": _field(v, "laps"),
+        "car_setup": _field(v, "car_setup"),
+    })
+    laps_raw = F.col("_laps_raw")
+    lap_array = F.try_variant_get(laps_raw, "$", "array<variant>")
+    with_laps = _once(top, ["seq", "received_at", "_is_object", "_sid", "_did", "car_setup"], {
+        "_laps_not_array": _present(laps_raw) & lap_array.isNull(),
+        "_laps": F.transform(
+            F.transform(F.transform(F.coalesce(lap_array, F.array().cast("array<variant>")), _lap_fields), _lap_kinds),
+            _lap_checks,
+        ),
+    })
+    sid, did = F.col("_sid"), F.col("_did")
+    return with_laps.select(
         "seq", "received_at", "_is_object",
         _present(sid).alias("_sid_present"), integral(sid, "bigint").alias("session_id"),
         _present(did).alias("_did_present"), integral(did, "bigint").alias("driver_id"),
-        (_present(laps) & ~laps_kind.startswith("ARRAY")).alias("_laps_not_array"),
-        F.when(_present(setup), setup).alias("car_setup"),
-        F.transform(F.coalesce(lap_array, F.array().cast("array<variant>")), _lap_checks).alias("_laps"),
+        "_laps_not_array",
+        F.when(_present(F.col("car_setup")), F.col("car_setup")).alias("car_setup"),
+        "_laps",
     )
 
 
@@ -111,7 +176,7 @@ def _typed_laps(laps: Column) -> Column:
     return F.transform(laps, lambda lap: F.struct(*[lap[f].alias(f) for f in LAP_FIELDS]))
 
 
-def load_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_documents(docs: DataFrame, keep_received: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split raw documents into (accepted, rejected).
 
     Accepted: the body is a JSON object whose ``session_id`` and ``driver_id`` are
@@ -132,8 +197,9 @@ def load_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(~F.forall("_laps", _lap_ok), F.lit("bad_lap"))
     )
     c = c.withColumn("_reason", reason)
+    received = ["received_at"] if keep_received else []
     accepted = c.where(F.col("_reason").isNull()).select(
-        "seq", "session_id", "driver_id", "car_setup", _typed_laps(F.col("_laps")).alias("laps")
+        "seq", "session_id", "driver_id", "car_setup", _typed_laps(F.col("_laps")).alias("laps"), *received
     )
     rejected = c.where(F.col("_reason").isNotNull()).select("seq", F.col("_reason").alias("reason"))
     return accepted, rejected
@@ -141,8 +207,8 @@ def load_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def accepted_with_received(docs: DataFrame) -> DataFrame:
     """Accepted documents together with ``received_at``, for appending laps."""
-    accepted, _ = load_documents(docs)
-    return accepted.join(docs.select("seq", "received_at"), "seq")
+    accepted, _ = load_documents(docs, keep_received=True)
+    return accepted
 
 
 def document_violations(docs: DataFrame) -> DataFrame:
