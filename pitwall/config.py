@@ -59,10 +59,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and continue from the copy.
+    """Write ``df`` once as Parquet under the checkpoint folder and continue from it.
 
-    Used where a plan would otherwise grow with every iteration, or where a result
-    depends on run-time partitioning that must be the same for every reader.
+    Used where a plan would otherwise grow with every iteration, where one result
+    feeds several branches, or where a result depends on run-time partitioning that
+    must be the same for every reader. The written copy cuts the lineage, survives
+    lost executors, and gives adaptive execution real sizes for the next joins.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
