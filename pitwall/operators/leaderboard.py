@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.joins import lookup_join
 from pitwall.operators.numbering import number_rows
 
 SCORE_KINDS = ("set_score", "add_score")
@@ -56,7 +57,8 @@ def fold_calls(calls: DataFrame, drops: DataFrame) -> DataFrame:
     first finds each key's last set, the second sums the increments after it.
     """
     last_drop = drops.groupBy("board").agg(F.max("seq").alias("_drop_seq"))
-    live = calls.join(last_drop, "board", "left").where(
+    # One board may take a third of all calls: its rows join a broadcast of its drop.
+    live = lookup_join(calls, last_drop, "board", "left").where(
         F.col("_drop_seq").isNull() | (F.col("seq") > F.col("_drop_seq"))
     ).drop("_drop_seq")
     is_set = F.col("kind") == "set_score"

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from pitwall.config import materialize
 from pitwall.functions import actor_or_default, at_instant
+from pitwall.operators.joins import lookup_join
 from pitwall.operators.numbering import assign_ids, max_id
 from pitwall.operators.results import accumulated_standings, upsert_results
 from pitwall.operators.sales import sale_checks, ticket_state
@@ -165,7 +166,7 @@ def apply_request_log(
 
     lost = (F.col("kind") == "sell_ticket") & F.col("_reason").isNull() & F.col("_taker").isNotNull() & (F.col("_taker") < F.col("_start"))
     outcomes = (
-        marked.join(taken, "ticket_id", "left")
+        lookup_join(marked, taken, "ticket_id", "left")
         .join(sold.select("seq", F.col("order_id").alias("_new_order")), "seq", "left")
         .select(
             "seq", "kind", F.col("_applied").alias("applied"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import actor_or_default, at_instant
+from pitwall.operators.joins import lookup_join
 from pitwall.operators.numbering import assign_ids, max_id
 from pitwall.schemas import SCHEMAS
 
@@ -67,7 +68,8 @@ def sale_checks(calls: DataFrame, state: DataFrame, users: DataFrame) -> DataFra
     on earlier calls) and ``price``."""
     known_users = users.select(F.col("id").alias("user_id")).distinct().withColumn("_user_known", F.lit(True))
     joined = (
-        calls.join(state.withColumn("_ticket_known", F.lit(True)), "ticket_id", "left")
+        # A few popular tickets draw a large share of all calls: split them off.
+        lookup_join(calls, state.withColumn("_ticket_known", F.lit(True)), "ticket_id", "left")
         .join(known_users, "user_id", "left")
     )
     reason = (
