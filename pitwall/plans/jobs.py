@@ -193,6 +193,12 @@ def unit_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return units_of(c["app_requests"], apply_request_log_run(spark, base).outcomes)
 
 
+def standings_after_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Driver standings built only from the result calls the applied call log
+    accepted: calls of rejected units add nothing."""
+    return apply_request_log_run(spark, base).standings_drivers
+
+
 def dashboard_after_requests(spark: SparkSession, base: str) -> DataFrame:
     """The sales dashboard on the state the applied call log leaves."""
     c = _cat(spark, base)

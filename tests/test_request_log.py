@@ -116,3 +116,24 @@ def test_fresh_sales_run_matches_serial_replay_after_reset(spark, dataset):
     assert got.keys() == want.keys()
     wrong = {s: (got[s], want[s]) for s in want if got[s] != want[s]}
     assert not wrong, list(wrong.items())[:10]
+
+
+def test_standings_after_requests_count_applied_results_only(spark, dataset):
+    c = Catalog(spark, dataset)
+    want = serial_replay(c)
+    applied = {seq for seq, o in want.items() if o[0] == "record_result" and o[1]}
+    season_of_gp = {r.id: r.season_id for r in c["grand_prix"].select("id", "season_id").collect()}
+    gp_of_session = {r.id: r.grand_prix_id for r in c["race_sessions"].select("id", "grand_prix_id").collect()}
+    points = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
+    totals = defaultdict(lambda: [0, 0])
+    for r in c["app_requests"].where("kind = 'record_result'").collect():
+        if r.seq not in applied:
+            continue
+        season = season_of_gp.get(gp_of_session.get(r.session_id))
+        if season is None:
+            continue
+        pos = r.position
+        totals[(season, r.driver_id)][0] += points[pos - 1] if pos is not None and 1 <= pos <= 10 else 0
+        totals[(season, r.driver_id)][1] += 1 if pos == 1 else 0
+    got = {(r.season_id, r.driver_id): [r.points, r.wins] for r in jobs.standings_after_requests(spark, dataset).collect()}
+    assert got == dict(totals)
