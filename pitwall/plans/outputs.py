@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.operators import results, telemetry
 from pitwall.plans import jobs
 from pitwall.sources.documents import load_documents
+from pitwall.sources.tables import TABLE_NAMES
 
 
 def _sale(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -96,7 +97,14 @@ def _dedupe(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {"lap_times": telemetry.dedupe_laps(jobs._cat(spark, base)["lap_times"])}
 
 
+def _load(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    c = jobs._cat(spark, base)
+    tables = {name: c[name] for name in TABLE_NAMES}
+    return {"table_counts": jobs.load_tables(spark, base), **tables}
+
+
 OUTPUTS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
+    "load_tables": _load,
     "sell_tickets": _sale,
     "cancel_orders": _cancel,
     "reset_sales": _reset,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +21,24 @@ def _file_columns(spark: SparkSession, path: str, fmt: str) -> set[str] | None:
     return {f.name for f in spark.read.parquet(path).schema.fields}
 
 
-def conform(df: DataFrame, table: str, present: Iterable[str] | None = None) -> DataFrame:
+# Change-stamp columns that take the load instant when a source lacks them.
+STAMPED_ON_LOAD = ("created_at", "updated_at")
+
+
+def conform(df: DataFrame, table: str, present: Iterable[str] | None = None, at: datetime | None = None) -> DataFrame:
     """Shape ``df`` to the declared schema of ``table``.
 
     Declared columns that ``df`` lacks take their default when one is declared and
-    NULL otherwise; a column that is present keeps its values, NULLs included. Types
-    are cast exactly (ANSI), so a value that does not fit fails the job.
+    NULL otherwise; with ``at``, absent ``created_at`` and ``updated_at`` take that
+    instant, as rows inserted then would. A column that is present keeps its values,
+    NULLs included. Types are cast exactly (ANSI), so a value that does not fit
+    fails the job.
     """
     schema = SCHEMAS[table]
     have = set(df.columns) if present is None else set(present) & set(df.columns)
-    defaults = DEFAULTS.get(table, {})
+    defaults = dict(DEFAULTS.get(table, {}))
+    if at is not None:
+        defaults.update({c: at for c in STAMPED_ON_LOAD if c in schema.fieldNames()})
     cols = []
     for field in schema.fields:
         if field.name in have:
@@ -41,7 +50,7 @@ def conform(df: DataFrame, table: str, present: Iterable[str] | None = None) ->
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet", at: datetime | None = None) -> DataFrame:
     """Read one table from ``path`` with its declared schema and column defaults.
 
     Parquet files are read with the declared schema, so a stored column of another
@@ -58,7 +67,7 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
         reader = spark.read.schema(schema)
         df = reader.option("header", "true").csv(path) if fmt == "csv" else reader.json(path)
         present = {f.name for f in schema.fields}
-    return conform(df, table, present)
+    return conform(df, table, present, at)
 
 
 def read_stream(
