@@ -76,32 +76,28 @@ def _resolve_contested(pairs: DataFrame) -> DataFrame:
     """Accepted unit starts among candidate units that contest tickets.
 
     ``pairs`` holds ``_start`` (a unit's lowest seq, which identifies it) and
-    ``ticket_id`` for every contested ticket a candidate unit sells.
+    ``ticket_id`` for every contested ticket a candidate unit sells. Each round is
+    one written table: undecided units that head every ticket they sell become
+    accepted, and undecided units on a ticket an accepted unit holds are removed.
+    A unit's rows are kept or removed together, so its remaining rows are all its
+    contested tickets.
     """
-    unit_tickets = pairs.groupBy("_start").agg(F.count(F.lit(1)).alias("_n"))
     state = materialize(pairs.withColumn("_accepted", F.lit(False)))
-    accepted_parts = []
-    while True:
-        undecided = state.where(~F.col("_accepted"))
-        if undecided.isEmpty():
-            break
-        earliest = state.groupBy("ticket_id").agg(F.min("_start").alias("_start"))
-        heads = undecided.join(earliest, ["ticket_id", "_start"], "left_semi").groupBy("_start").agg(
-            F.count(F.lit(1)).alias("_heads")
+    while not state.where(~F.col("_accepted")).isEmpty():
+        heads = state.groupBy("ticket_id").agg(F.min("_start").alias("_head"))
+        per_unit = (
+            state.where(~F.col("_accepted")).join(heads, "ticket_id")
+            .groupBy("_start")
+            .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_start") == F.col("_head")).alias("_heads"))
         )
-        newly = heads.join(unit_tickets, "_start").where(F.col("_heads") == F.col("_n")).select("_start")
-        newly = materialize(newly)
-        accepted_parts.append(newly)
-        state = state.join(newly.withColumn("_new", F.lit(True)), "_start", "left").withColumn(
-            "_accepted", F.col("_accepted") | F.col("_new").isNotNull()
-        ).drop("_new")
-        claimed = state.where("_accepted").select("ticket_id").distinct()
-        losers = state.where(~F.col("_accepted")).join(claimed, "ticket_id", "left_semi").select("_start").distinct()
-        state = materialize(state.join(losers, "_start", "left_anti"))
-    out = accepted_parts[0] if accepted_parts else pairs.select("_start").where(F.lit(False))
-    for part in accepted_parts[1:]:
-        out = out.unionByName(part)
-    return out
+        newly = per_unit.where(F.col("_n") == F.col("_heads")).select("_start", F.lit(True).alias("_new"))
+        marked = state.join(newly, "_start", "left").select(
+            "_start", "ticket_id", (F.col("_accepted") | F.col("_new").isNotNull()).alias("_accepted")
+        )
+        claimed = marked.where("_accepted").select("ticket_id").distinct()
+        losers = marked.where(~F.col("_accepted")).join(claimed, "ticket_id", "left_semi").select("_start").distinct()
+        state = materialize(marked.join(losers, "_start", "left_anti"))
+    return state.where("_accepted").select("_start").distinct()
 
 
 def resolve_units(checked: DataFrame) -> DataFrame:

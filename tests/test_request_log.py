@@ -137,3 +137,22 @@ def test_standings_after_requests_count_applied_results_only(spark, dataset):
         totals[(season, r.driver_id)][1] += 1 if pos == 1 else 0
     got = {(r.season_id, r.driver_id): [r.points, r.wins] for r in jobs.standings_after_requests(spark, dataset).collect()}
     assert got == dict(totals)
+
+
+def test_conflict_chain_resolves_like_a_serial_pass(spark):
+    from pitwall.operators.requests import _resolve_contested
+
+    # Units (by lowest seq) and the contested tickets each sells:
+    # 1:{1,2} 2:{2,3} 3:{3} 4:{3,4} 5:{4} 6:{5,6} 7:{6} 8:{5}
+    pairs = [(1, 1), (1, 2), (2, 2), (2, 3), (3, 3), (4, 3), (4, 4), (5, 4), (6, 5), (6, 6), (7, 6), (8, 5)]
+    df = spark.createDataFrame(pairs, "_start bigint, ticket_id bigint")
+    taken, accepted = set(), set()
+    units = defaultdict(set)
+    for start, ticket in pairs:
+        units[start].add(ticket)
+    for start in sorted(units):
+        if not units[start] & taken:
+            accepted.add(start)
+            taken |= units[start]
+    got = {r._start for r in _resolve_contested(df).collect()}
+    assert got == accepted == {1, 3, 5, 6}
