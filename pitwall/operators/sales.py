@@ -110,6 +110,9 @@ def sell_tickets(
     orders: DataFrame,
     order_items: DataFrame,
     at: datetime | None = None,
+    state: DataFrame | None = None,
+    order_base: int | None = None,
+    item_base: int | None = None,
 ) -> SaleRun:
     """Process sale calls in seq order, each standing alone.
 
@@ -117,14 +120,21 @@ def sell_tickets(
     the price) and item ``max(item id) + k``; the ticket becomes sold, stamped with
     the time and the call's actor (default 1). Outcomes are one row per call:
     ``seq, ticket_id, user_id, sold, reason, price, order_id``.
+
+    A caller that processes calls in batches can pass the ticket ``state`` (as
+    :func:`ticket_state` gives it) and the id bases it already knows, so that they
+    are not recomputed from the full tables for every batch.
     """
-    checked = sale_checks(calls, ticket_state(tickets, price_tiers, order_items), users)
+    if state is None:
+        state = ticket_state(tickets, price_tiers, order_items)
+    checked = sale_checks(calls, state, users)
     winners = checked.where(F.col("static_reason").isNull()).groupBy("ticket_id").agg(F.min("seq").alias("seq"))
     numbered = assign_ids(
         checked.join(winners.select("seq"), "seq", "left_semi").select("seq", "actor_id", "ticket_id", "user_id", "price"),
         ["seq"], above=0, out="_k",
     )
-    order_base, item_base = max_id(orders), max_id(order_items)
+    order_base = max_id(orders) if order_base is None else order_base
+    item_base = max_id(order_items) if item_base is None else item_base
     sold = numbered.select(
         "seq", "actor_id", "ticket_id", "user_id", "price",
         (F.col("_k") + order_base).alias("order_id"), (F.col("_k") + item_base).alias("item_id"),

@@ -1,10 +1,12 @@
 """Ticket sales processed as sale calls stream in, with the outcomes of one pass.
 
-A micro-batch sees the starting tables plus everything earlier batches sold: the
-orders and items they created are read back from their batch logs, so a ticket
-sold earlier has an item (``already_sold``) and the next order id continues from
-the largest one so far. Within a batch, :func:`pitwall.operators.sales.sell_tickets`
-decides winners and numbers sales by seq. Outcomes, orders, items and changed
+The starting ticket state (sold flag, existing items, tier price) and the largest
+order and item ids are computed once per run and written to the checkpoint folder.
+A micro-batch then reads only the log of tickets that earlier batches sold: those
+tickets count as ``already_sold``, and their number continues the order and item
+ids. Within a batch, :func:`pitwall.operators.sales.sell_tickets` decides winners
+and numbers sales by seq; the starting state is narrowed to the batch's tickets
+before it meets the sold log. Outcomes, orders, items and changed
 tickets are written per batch id, so a replayed batch rewrites its own rows and
 never sells a ticket twice.
 """
@@ -17,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.operators.sales import sale_calls, sell_tickets
+from pitwall.config import materialize
+from pitwall.operators.numbering import max_id
+from pitwall.operators.sales import sale_calls, sell_tickets, ticket_state
 from pitwall.schemas import SCHEMAS
 from pitwall.streaming.state import BatchLog, run_available
 
@@ -52,18 +56,29 @@ def run_live_ticket_sales(
     new_items = BatchLog(spark, f"{root}/order_items", SCHEMAS["order_items"])
     sold_tickets = BatchLog(spark, f"{root}/sold_tickets", SOLD_TICKETS)
 
+    start_state = materialize(ticket_state(tickets, price_tiers, order_items))
+    order_base, item_base = max_id(orders), max_id(order_items)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        sold_before = sold_tickets.read(before=batch_id).select(F.col("id").alias("ticket_id"))
+        sales_so_far = sold_before.count()
+        wanted = batch.where(F.col("ticket_id").isNotNull()).select("ticket_id").distinct()
+        state = (
+            start_state.join(wanted, "ticket_id", "left_semi")
+            .join(sold_before.withColumn("_sold", F.lit(True)), "ticket_id", "left")
+            .select("ticket_id", (F.col("is_available") & F.col("_sold").isNull()).alias("is_available"), "price")
+        )
         run = sell_tickets(
-            batch, tickets, price_tiers, users,
-            orders.unionByName(new_orders.read(before=batch_id)),
-            order_items.unionByName(new_items.read(before=batch_id)),
-            at,
+            batch, tickets, price_tiers, users, orders, order_items, at,
+            state=state, order_base=order_base + sales_so_far, item_base=item_base + sales_so_far,
         )
         outcomes.write(run.outcomes, batch_id)
         new_orders.write(run.new_orders, batch_id)
         new_items.write(run.new_items, batch_id)
         sold_tickets.write(
-            run.tickets.join(run.new_items.select(F.col("ticket_id").alias("id")), "id", "left_semi"), batch_id
+            run.new_orders.join(run.new_items.select(F.col("order_id").alias("id"), "ticket_id"), "id")
+            .select(F.col("ticket_id").alias("id"), "updated_at", "updated_by"),
+            batch_id,
         )
 
     run_available(sale_calls(requests), handle, f"{root}/checkpoints/sales", None)
