@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pitwall.plans.outputs import write_outputs
+
+from .frames import rows_of_spark
 from pitwall.sources.tables import Catalog
 
 
@@ -41,3 +43,24 @@ def test_document_load_keeps_a_quarantine(spark, sf0001, tmp_path):
     rejected = spark.read.parquet(f"{out}/quarantine")
     assert accepted + rejected.count() == Catalog(spark, sf0001)["telemetry_docs"].count()
     assert rejected.where("reason IS NULL").count() == 0
+
+
+def test_dashboard_after_requests_matches_sql_on_the_written_state(spark, sf0001, tmp_path):
+    from pathlib import Path
+
+    from pitwall.plans import jobs
+
+    from .duck import connect
+    from .frames import diff, rows_of_pandas
+
+    out = str(tmp_path / "log")
+    write_outputs(spark, "apply_request_log", sf0001, out)
+    con = connect(sf0001)
+    for table in ("tickets", "order_items"):
+        con.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM read_parquet('{out}/{table}/*.parquet')")
+    sql = (Path(jobs.__file__).parent / "sql" / "dashboard_summary.sql").read_text()
+    want = con.execute(sql).df()
+    got = jobs.dashboard_after_requests(spark, sf0001)
+    cols = list(want.columns)
+    left, right = rows_of_spark(got, cols), rows_of_pandas(want, cols)
+    assert left == right, diff(left, right)

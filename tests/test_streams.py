@@ -184,3 +184,23 @@ def test_ingest_laps_across_restart(spark):
     assert left == right, diff(left, right)
     doc = got.where("session_id = 1 and driver_id = 5").first()
     assert [lap.lap_number for lap in doc.laps] == [1, 2, 3, 4]
+
+
+def _setups_json(df):
+    return df.select("session_id", "driver_id", F.to_json("car_setup").alias("car_setup"), "laps")
+
+
+def test_registered_streams_end_as_their_batch_jobs(spark, data_root):
+    from pitwall.plans import jobs
+    from pitwall.sources.tables import Catalog
+
+    for name in ("odd", "sf0.001"):
+        base = f"{data_root}/{name}"
+        c = Catalog(spark, base)
+        assert rows_of_spark(jobs.live_standings(spark, base)) == rows_of_spark(jobs.record_results(spark, base))
+        top = leaderboard.top_range(jobs.replay_leaderboard(spark, base), 0, 9)
+        live_top = jobs.live_leaderboard(spark, base)
+        assert rows_of_spark(live_top) == rows_of_spark(top, live_top.columns)
+        assert rows_of_spark(jobs.live_ticket_sales(spark, base)) == rows_of_spark(jobs.sell_tickets(spark, base))
+        nested = telemetry.nest_laps(telemetry.dedupe_laps(c["lap_times"]), telemetry.first_setups(jobs._docs(c)))
+        assert rows_of_spark(_setups_json(jobs.ingest_laps_stream(spark, base))) == rows_of_spark(_setups_json(nested))
