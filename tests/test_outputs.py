@@ -64,3 +64,38 @@ def test_dashboard_after_requests_matches_sql_on_the_written_state(spark, sf0001
     cols = list(want.columns)
     left, right = rows_of_spark(got, cols), rows_of_pandas(want, cols)
     assert left == right, diff(left, right)
+
+
+def test_fresh_run_starts_from_empty_sales(spark, sf0001, tmp_path):
+    out = str(tmp_path / "fresh")
+    write_outputs(spark, "fresh_sales_run", sf0001, out)
+    c = Catalog(spark, sf0001)
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    applied_sales = outcomes.where("applied AND kind = 'sell_ticket'").count()
+    orders = spark.read.parquet(f"{out}/ticket_orders")
+    assert orders.count() == applied_sales
+    assert spark.read.parquet(f"{out}/order_items").count() == applied_sales
+    audit = spark.read.parquet(f"{out}/audit_log")
+    assert audit.where("action = 'DELETE'").count() == c["ticket_orders"].count()
+    assert audit.where("action = 'INSERT'").count() == applied_sales
+    # Every ticket starts unsold, so exactly the tickets of orders still paid are sold.
+    sold = {r.id for r in spark.read.parquet(f"{out}/tickets").where("is_sold").select("id").collect()}
+    items = spark.read.parquet(f"{out}/order_items")
+    paid = {r.ticket_id for r in items.join(orders.where("status = 'PAID'").selectExpr("id AS order_id"), "order_id").collect()}
+    assert sold == paid
+    assert spark.read.parquet(f"{out}/sessions_extended").count() == Catalog(spark, sf0001)["race_sessions"].join(
+        c["grand_prix"].selectExpr("id AS grand_prix_id", "track_id"), "grand_prix_id").join(
+        c["tracks"].selectExpr("id AS track_id"), "track_id").count()
+
+
+def test_load_writes_every_table_typed(spark, sf0001, tmp_path):
+    from pitwall.schemas import SCHEMAS
+
+    out = str(tmp_path / "load")
+    names = write_outputs(spark, "load_tables", sf0001, out)
+    assert set(names) == {"table_counts", *SCHEMAS}
+    counts = {r.table_name: r.rows for r in spark.read.parquet(f"{out}/table_counts").collect()}
+    for table, schema in SCHEMAS.items():
+        written = spark.read.parquet(f"{out}/{table}")
+        assert [f.dataType for f in written.schema] == [f.dataType for f in schema]
+        assert written.count() == counts[table]
