@@ -67,6 +67,16 @@ def setup_fields(docs: DataFrame) -> DataFrame:
     return exploded.select("seq", "field", F.to_json(F.col("_v")).alias("value"), value_type.alias("value_type"))
 
 
+def setup_values(docs: DataFrame, paths: dict[str, tuple[str, str]]) -> DataFrame:
+    """Typed values read out of ``car_setup``: ``seq`` plus one column per entry of
+    ``paths`` (name -> (JSON path, SQL type)), e.g. ``{"front_psi":
+    ("$.tyre_pressure.front", "double")}``. A missing path or a value that does not
+    convert gives NULL, so documents with other setups still load."""
+    return docs.select(
+        "seq", *[F.try_variant_get(F.col("car_setup"), path, sql_type).alias(name) for name, (path, sql_type) in paths.items()]
+    )
+
+
 def flatten_laps(docs: DataFrame) -> DataFrame:
     """One row per lap element: ``seq, lap_index`` (1-based), key and lap fields."""
     exploded = docs.select("seq", *KEY, F.posexplode("laps").alias("_pos", "_lap"))

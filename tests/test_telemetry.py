@@ -165,3 +165,17 @@ def test_similar_track_names_brute_force(spark, dataset):
 def test_trigram_example(spark):
     a, b = _trigrams("valmora"), _trigrams("Valmora Ring")
     assert (len(a & b), len(a | b)) == (8, 13)
+
+
+def test_setup_values_by_path(spark):
+    from pyspark.sql import functions as F
+
+    from pitwall.operators.telemetry import setup_values
+
+    docs = spark.createDataFrame(
+        [(1, '{"wing": 3, "tyre_pressure": {"front": 21.5}}'), (2, '{"wing": "high"}'), (3, None)],
+        "seq bigint, s string",
+    ).select("seq", F.parse_json("s").alias("car_setup"))
+    got = {r.seq: (r.wing, r.front) for r in setup_values(
+        docs, {"wing": ("$.wing", "int"), "front": ("$.tyre_pressure.front", "double")}).collect()}
+    assert got == {1: (3, 21.5), 2: (None, None), 3: (None, None)}
