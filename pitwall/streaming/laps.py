@@ -3,11 +3,10 @@
 Each micro-batch keeps the lowest-id copy of every lap it carries (copies agree in
 every column but id) and logs those rows under ``bucket`` folders, a hash of the
 key. The documents of the buckets the batch touched are then rebuilt from the log
-of those buckets alone and overwrite only those bucket folders (dynamic partition
-overwrite), so a batch costs in proportion to the keys it touched, not to the
-whole history. A redelivered copy that arrives in a later batch is the same lap
+of those buckets alone and stored as those buckets' new version, so a batch costs in proportion to the keys it touched, not to the
+whole history; the documents keep one committed version per bucket. A redelivered copy that arrives in a later batch is the same lap
 again and collapses into it when the document is rebuilt; late laps sort into
-place by lap number. A replayed batch rewrites the same folders with the same rows.
+place by lap number. A replayed batch that already committed writes nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 
 from pitwall.operators.telemetry import KEY, dedupe_laps, nest_laps
 from pitwall.schemas import LAP_COLUMNS, LAPS, SCHEMAS
-from pitwall.streaming.state import BatchLog, path_exists, run_available
+from pitwall.streaming.state import BatchLog, BucketedVersions, run_available
 
 DEFAULT_BUCKETS = 64
 
@@ -48,26 +47,20 @@ def run_ingest_laps(
     car_setup``), NULL where a key has none.
     """
     log = BatchLog(spark, f"{root}/laps", LOGGED, bucket_column="bucket")
-    docs_path = f"{root}/documents"
+    documents = BucketedVersions(spark, f"{root}/documents", DOCUMENTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = dedupe_laps(batch.select(*LAP_COLUMNS)).withColumn("bucket", key_bucket(buckets))
         log.write(fresh, batch_id)
-        touched = [r[0] for r in log.read(with_batch=True).where(F.col("batch") == batch_id)
-                   .select("bucket").distinct().collect()]
+        touched = sorted(
+            r[0] for r in log.read(with_batch=True).where(F.col("batch") == batch_id).select("bucket").distinct().collect()
+        )
         if not touched:
+            documents.write(spark.createDataFrame([], DOCUMENTS), batch_id, [])
             return
         history = log.read(before=batch_id + 1).where(F.col("bucket").isin(touched))
         rebuilt = nest_laps(dedupe_laps(history.select(*LAP_COLUMNS)), setups).withColumn("bucket", key_bucket(buckets))
-        (
-            rebuilt.select(*DOCUMENTS.fieldNames())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(docs_path)
-        )
+        documents.write(rebuilt, batch_id, touched)
 
     run_available(laps, handle, f"{root}/checkpoints/laps", None)
-    if not path_exists(spark, docs_path):
-        return spark.createDataFrame([], DOCUMENTS).drop("bucket")
-    return spark.read.schema(DOCUMENTS).parquet(docs_path).drop("bucket")
+    return documents.current().drop("bucket")

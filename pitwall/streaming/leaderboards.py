@@ -4,7 +4,8 @@ Each micro-batch folds its calls into the boards left by the batch before: the
 stored scores enter as set calls that precede every call of the batch, so a drop
 in the batch removes them and later sets and adds apply on top, exactly as a
 replay of all calls in order would. The boards and their top ten are stored as a
-:class:`VersionedTable` per batch, so a replayed batch rewrites the same copy.
+:class:`VersionedTable` per batch, so a replayed batch that already committed
+writes nothing and one cut off before committing writes a fresh copy.
 """
 
 from __future__ import annotations

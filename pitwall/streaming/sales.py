@@ -7,8 +7,8 @@ tickets count as ``already_sold``, and their number continues the order and item
 ids. Within a batch, :func:`pitwall.operators.sales.sell_tickets` decides winners
 and numbers sales by seq; the starting state is narrowed to the batch's tickets
 before it meets the sold log. Outcomes, orders, items and changed
-tickets are written per batch id, so a replayed batch rewrites its own rows and
-never sells a ticket twice.
+tickets are committed per batch id, so a replayed batch writes nothing that was
+already committed and never sells a ticket twice.
 """
 
 from __future__ import annotations

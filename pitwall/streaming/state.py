@@ -1,19 +1,24 @@
 """Exactly-once table state for ``foreachBatch`` sinks.
 
 Structured Streaming replays a micro-batch after a failure with the same batch id
-and the same rows. State written by a batch is therefore keyed by its batch id and
-always overwritten, never appended to, and a batch only ever reads what batches
-with smaller ids wrote. A rerun of a batch then rewrites the same rows, and
-restarting from the checkpoint neither loses nor doubles a call.
-
-Two layouts are used:
-
-* :class:`BatchLog` keeps what each batch added in its own ``batch=<id>`` folder,
-  optionally split into ``bucket=<n>`` folders so readers prune to the keys they
-  need; the whole log is the union of committed folders.
+and the same rows. State written by a batch is therefore keyed by its batch id,
+and nothing is ever overwritten: each attempt at a batch writes a fresh
+``batch=<id>/attempt=<uuid>`` folder and then records a commit marker
+``_commits/<id>`` naming that attempt. A batch that already has a marker is not
+written again, readers only see committed attempts, and a batch reads only what
+batches with smaller ids committed. An attempt cut off before its marker is left
+as it is and never read. Restarting from the checkpoint thus neither loses nor
+doubles a call.
+
+Three layouts are used:
+
+* :class:`BatchLog` keeps what each batch added, optionally split into
+  ``bucket=<n>`` folders so readers prune to the keys they need; the whole log is
+  the union of committed attempts.
 * :class:`VersionedTable` keeps a full copy of a small table per batch, for state
-  that is rewritten as a whole (boards, standings); readers take the newest
-  committed copy.
+  that is rewritten as a whole (boards); readers take the newest committed copy.
+* :class:`BucketedVersions` keeps, per hash bucket of the key, the copy written by
+  the latest batch that touched the bucket (lap documents).
 
 Folders live under the session's ``spark.checkpoint.dir`` or a path the caller
 gives, which on a cluster must be shared storage.
@@ -21,14 +26,12 @@ gives, which on a cluster must be shared storage.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_BATCH_DIR = re.compile(r"^batch=(\d+)$")
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -46,62 +49,97 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids under ``root`` whose write finished (its ``_SUCCESS`` marker exists)."""
-    fs, jpath, jvm = _fs(spark, root)
-    if not fs.exists(jpath):
-        return []
-    ids = []
-    for status in fs.listStatus(jpath):
-        match = _BATCH_DIR.match(status.getPath().getName())
-        if match and status.isDirectory():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(match.group(1)))
-    return sorted(ids)
+class Commits:
+    """Commit markers under ``<root>/_commits``: one small text file per batch id,
+    holding the committed attempt and, optionally, the buckets it wrote."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.folder = f"{root.rstrip('/')}/_commits"
+
+    def record(self, batch_id: int, attempt: str, buckets: Iterable[int] = ()) -> None:
+        fs, jpath, jvm = _fs(self.spark, f"{self.folder}/{batch_id}")
+        if fs.exists(jpath):
+            return
+        text = attempt + "\n" + ",".join(str(b) for b in buckets)
+        stream = fs.create(jpath, False)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+
+    def committed(self) -> dict[int, tuple[str, list[int]]]:
+        """Batch id -> (attempt, buckets) for every committed batch."""
+        fs, jpath, jvm = _fs(self.spark, self.folder)
+        if not fs.exists(jpath):
+            return {}
+        out = {}
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if not name.isdigit():
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                attempt = reader.readLine() or ""
+                buckets_line = reader.readLine() or ""
+            finally:
+                stream.close()
+            out[int(name)] = (attempt, [int(b) for b in buckets_line.split(",") if b])
+        return out
+
+    def has(self, batch_id: int) -> bool:
+        fs, jpath, _ = _fs(self.spark, f"{self.folder}/{batch_id}")
+        return fs.exists(jpath)
+
+
+def _attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def _empty(spark: SparkSession, schema: T.StructType, names: list[str]) -> DataFrame:
+    extra = [T.StructField("batch", T.LongType(), True)] if "batch" in names and "batch" not in schema.fieldNames() else []
+    return spark.createDataFrame([], T.StructType(list(schema.fields) + extra)).select(*names)
 
 
 class BatchLog:
-    """Rows added per micro-batch, one folder per batch id."""
+    """Rows added per micro-batch, one committed attempt folder per batch id."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, bucket_column: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.bucket_column = bucket_column
-
-    def folder(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id}"
+        self.commits = Commits(spark, self.root)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write (or rewrite, on a replayed batch) what ``batch_id`` added."""
-        writer = rows.select(*self.schema.fieldNames()).write.mode("overwrite")
+        """Write what ``batch_id`` added, unless an earlier attempt committed it."""
+        if self.commits.has(batch_id):
+            return
+        attempt = _attempt()
+        writer = rows.select(*self.schema.fieldNames()).write.mode("errorifexists")
         if self.bucket_column:
             writer = writer.partitionBy(self.bucket_column)
-        writer.parquet(self.folder(batch_id))
+        writer.parquet(f"{self.root}/batch={batch_id}/attempt={attempt}")
+        self.commits.record(batch_id, attempt)
 
     def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
-        """Rows of the batches with ids below ``before`` (all batches if None),
+        """Rows of the committed batches with ids below ``before`` (all if None),
         with the ``batch`` id as a last column when ``with_batch`` is set.
 
-        One scan of the log folder; ``batch`` and ``bucket`` folders are partition
-        columns, so filters on them skip folders instead of reading them. Every
-        batch below the running one has finished, since the stream runs batches in
-        order and only after the previous one returned.
+        One scan over the committed attempt folders; ``bucket`` folders are a
+        partition column, so filters on it skip folders instead of reading them.
         """
         names = self.schema.fieldNames() + (["batch"] if with_batch else [])
-        if not path_exists(self.spark, self.root):
-            empty = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType(), True)])
-            return self.spark.createDataFrame([], empty).select(*names)
-        fields = list(self.schema.fields)
-        if self.bucket_column is None:
-            fields.append(T.StructField("batch", T.LongType(), True))
-        else:
-            names = [f.name for f in fields]
-            bucket = fields.pop(names.index(self.bucket_column))
-            fields += [T.StructField("batch", T.LongType(), True), bucket]
-        df = self.spark.read.schema(T.StructType(fields)).option("basePath", self.root).parquet(self.root)
-        if before is not None:
-            df = df.where(df["batch"] < before)
+        chosen = {b: a for b, (a, _) in self.commits.committed().items() if before is None or b < before}
+        if not chosen:
+            return _empty(self.spark, self.schema, names)
+        fields = [f for f in self.schema.fields if f.name != self.bucket_column]
+        fields += [T.StructField("batch", T.LongType(), True), T.StructField("attempt", T.StringType(), True)]
+        if self.bucket_column:
+            fields.append(self.schema[self.bucket_column])
+        paths = [f"{self.root}/batch={b}/attempt={a}" for b, a in sorted(chosen.items())]
+        df = self.spark.read.schema(T.StructType(fields)).option("basePath", self.root).parquet(*paths)
         return df.select(*names)
 
 
@@ -112,16 +150,68 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.commits = Commits(spark, self.root)
 
     def write(self, table: DataFrame, batch_id: int) -> None:
-        table.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        if self.commits.has(batch_id):
+            return
+        attempt = _attempt()
+        table.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
+            f"{self.root}/batch={batch_id}/attempt={attempt}"
+        )
+        self.commits.record(batch_id, attempt)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest committed copy written by a batch below ``before``; empty if none."""
-        ids = [b for b in committed_batches(self.spark, self.root) if before is None or b < before]
-        if not ids:
+        chosen = {b: a for b, (a, _) in self.commits.committed().items() if before is None or b < before}
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        batch_id = max(chosen)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={batch_id}/attempt={chosen[batch_id]}")
+
+
+class BucketedVersions:
+    """A table split into hash buckets of its key, where a micro-batch rewrites only
+    the buckets it touched; the current table takes each bucket from the latest
+    committed batch that wrote it."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, bucket_column: str = "bucket"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.bucket_column = bucket_column
+        self.commits = Commits(spark, self.root)
+
+    def write(self, rows: DataFrame, batch_id: int, buckets: Iterable[int]) -> None:
+        """Store ``rows`` as the new content of ``buckets`` (a bucket with no rows
+        becomes empty)."""
+        if self.commits.has(batch_id):
+            return
+        attempt = _attempt()
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").partitionBy(self.bucket_column).parquet(
+            f"{self.root}/batch={batch_id}/attempt={attempt}"
+        )
+        self.commits.record(batch_id, attempt, buckets)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        owner: dict[int, tuple[int, str]] = {}
+        for batch_id, (attempt, buckets) in sorted(self.commits.committed().items()):
+            if before is not None and batch_id >= before:
+                continue
+            for b in buckets:
+                owner[b] = (batch_id, attempt)
+        paths = []
+        for b, (batch_id, attempt) in sorted(owner.items()):
+            path = f"{self.root}/batch={batch_id}/attempt={attempt}/{self.bucket_column}={b}"
+            if path_exists(self.spark, path):
+                paths.append(path)
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={ids[-1]}")
+        fields = [f for f in self.schema.fields if f.name != self.bucket_column]
+        fields += [T.StructField("batch", T.LongType(), True), T.StructField("attempt", T.StringType(), True),
+                   self.schema[self.bucket_column]]
+        df = self.spark.read.schema(T.StructType(fields)).option("basePath", self.root).parquet(*paths)
+        return df.select(*self.schema.fieldNames())
 
 
 def run_available(

@@ -204,3 +204,27 @@ def test_registered_streams_end_as_their_batch_jobs(spark, data_root):
         assert rows_of_spark(jobs.live_ticket_sales(spark, base)) == rows_of_spark(jobs.sell_tickets(spark, base))
         nested = telemetry.nest_laps(telemetry.dedupe_laps(c["lap_times"]), telemetry.first_setups(jobs._docs(c)))
         assert rows_of_spark(_setups_json(jobs.ingest_laps_stream(spark, base))) == rows_of_spark(_setups_json(nested))
+
+
+def test_batch_state_commits_once_and_ignores_cut_off_attempts(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from pitwall.streaming.state import BatchLog, BucketedVersions
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("bucket", T.IntegerType())])
+    root = str(tmp_path / "log")
+    log = BatchLog(spark, root, schema, bucket_column="bucket")
+    log.write(spark.createDataFrame([(1, 0), (2, 1)], schema), 0)
+    log.write(spark.createDataFrame([(9, 0)], schema), 0)  # a replay of batch 0: already committed
+    spark.createDataFrame([(7, 0)], schema).write.partitionBy("bucket").parquet(f"{root}/batch=1/attempt=cut")
+    assert sorted(r.k for r in log.read().collect()) == [1, 2]
+    log.write(spark.createDataFrame([(3, 1)], schema), 1)
+    assert sorted(r.k for r in log.read().collect()) == [1, 2, 3]
+    assert sorted(r.k for r in log.read(before=1).where("bucket = 1").collect()) == [2]
+
+    versions = BucketedVersions(spark, str(tmp_path / "docs"), schema)
+    versions.write(spark.createDataFrame([(1, 0), (2, 1)], schema), 0, [0, 1])
+    versions.write(spark.createDataFrame([(5, 1)], schema), 1, [1])
+    versions.write(spark.createDataFrame([], schema), 2, [0])  # bucket 0 emptied
+    assert sorted(r.k for r in versions.current(before=2).collect()) == [1, 5]
+    assert sorted(r.k for r in versions.current().collect()) == [5]
