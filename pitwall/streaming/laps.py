@@ -19,7 +19,8 @@ from pitwall.operators.telemetry import KEY, dedupe_laps, nest_laps
 from pitwall.schemas import LAP_COLUMNS, LAPS, SCHEMAS
 from pitwall.streaming.state import BatchLog, BucketedVersions, run_available
 
-DEFAULT_BUCKETS = 64
+# Buckets of the key; at most Spark's parallel listing threshold (32) folders per batch.
+DEFAULT_BUCKETS = 32
 
 LOGGED = T.StructType(SCHEMAS["lap_times"].fields + [T.StructField("bucket", T.IntegerType())])
 

@@ -194,24 +194,28 @@ class BucketedVersions:
         self.commits.record(batch_id, attempt, buckets)
 
     def current(self, before: int | None = None) -> DataFrame:
+        """Each bucket as the latest committed batch below ``before`` wrote it."""
         owner: dict[int, tuple[int, str]] = {}
         for batch_id, (attempt, buckets) in sorted(self.commits.committed().items()):
             if before is not None and batch_id >= before:
                 continue
             for b in buckets:
                 owner[b] = (batch_id, attempt)
-        paths = []
-        for b, (batch_id, attempt) in sorted(owner.items()):
-            path = f"{self.root}/batch={batch_id}/attempt={attempt}/{self.bucket_column}={b}"
-            if path_exists(self.spark, path):
-                paths.append(path)
-        if not paths:
+        by_folder: dict[tuple[int, str], list[int]] = {}
+        for b, folder in owner.items():
+            by_folder.setdefault(folder, []).append(b)
+        if not by_folder:
             return self.spark.createDataFrame([], self.schema)
-        fields = [f for f in self.schema.fields if f.name != self.bucket_column]
-        fields += [T.StructField("batch", T.LongType(), True), T.StructField("attempt", T.StringType(), True),
-                   self.schema[self.bucket_column]]
-        df = self.spark.read.schema(T.StructType(fields)).option("basePath", self.root).parquet(*paths)
-        return df.select(*self.schema.fieldNames())
+        # One read per owning batch folder, pruned to the buckets it still owns.
+        parts = []
+        for (batch_id, attempt), buckets in sorted(by_folder.items()):
+            folder = f"{self.root}/batch={batch_id}/attempt={attempt}"
+            part = self.spark.read.schema(self.schema).option("basePath", folder).parquet(folder)
+            parts.append(part.where(part[self.bucket_column].isin(sorted(buckets))))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out.select(*self.schema.fieldNames())
 
 
 def run_available(
