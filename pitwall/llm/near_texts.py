@@ -85,14 +85,17 @@ def _prefixes(width: int, per_cent: int, frequency: np.ndarray):
     """The rarest shingles of every document, as (token, node, n) rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies within a task are sent once
         for batch in batches:
             tokens, nodes, sizes, held = [], [], [], 0
             for s in shingle_sets(batch.column("text"), width):
-                if not len(s):
+                node = _node(s)
+                if not len(s) or node in seen:
                     continue
+                seen.add(node)
                 keep = min(len(s), len(s) - _ceil_share(len(s), per_cent) + SHARED)
                 tokens.append(s[np.lexsort((s, frequency[_bucket(s)]))[:keep]])
-                nodes.append(np.full(keep, _node(s), np.int64))
+                nodes.append(np.full(keep, node, np.int64))
                 sizes.append(np.full(keep, len(s), np.int64))
                 held += keep
                 if held > 200_000:
@@ -109,22 +112,25 @@ def _prefixes(width: int, per_cent: int, frequency: np.ndarray):
 
 
 def _sets(width: int):
-    """(node, shingles) of documents whose set is still the wanted one."""
+    """(grp, node, shingles) of documents whose set is still the wanted one."""
+
+    def rows(found: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        kinds = pa.int64(), pa.int64(), pa.binary()
+        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)]
+        return pa.RecordBatch.from_arrays(columns, ["grp", "node", "shingles"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column("node").to_pylist()
-            nodes, blobs, held = [], [], 0
-            for node, s in zip(wanted, shingle_sets(batch.column("text"), width), strict=True):
+            found, held = [], 0
+            groups, nodes = batch.column("grp").to_pylist(), batch.column("node").to_pylist()
+            for grp, node, s in zip(groups, nodes, shingle_sets(batch.column("text"), width), strict=True):
                 if _node(s) == node:
-                    nodes.append(node)
-                    blobs.append(s.tobytes())
-                    held += len(blobs[-1])
+                    found.append((grp, node, s.tobytes()))
+                    held += s.nbytes
                 if held > 8_000_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(blobs, pa.binary())], ["node", "shingles"])
-                    nodes, blobs, held = [], [], 0
-            if nodes:
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(blobs, pa.binary())], ["node", "shingles"])
+                    yield rows(found)
+                    found, held = [], 0
+            yield rows(found)
 
     return run
 
@@ -162,17 +168,17 @@ def _links(queries: dict[int, np.ndarray], members: dict[int, np.ndarray], per_c
 
 
 def _open(per_cent: int):
-    """Compare the two groups of each row."""
+    """Compare the two groups of each row, or one group with itself."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple[int, int]] = []
             for i in range(batch.num_rows):
                 left, right = (
-                    {m["node"]: np.frombuffer(m["shingles"], _U) for m in batch.column(c)[i].as_py()}
+                    {m["node"]: np.frombuffer(m["shingles"], _U) for m in batch.column(c)[i].as_py() or []}
                     for c in ("left_sets", "right_sets")
                 )
-                found.extend(_links(left, right, per_cent))
+                found.extend(_links(left, right or left, per_cent))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64())], ["a", "b"]
             )
@@ -215,13 +221,16 @@ def near_duplicates(
         frequency[bucket] = n
 
     prefixes = texts.mapInArrow(_prefixes(width, per_cent, frequency), "token long, node long, n long")
-    prefixes = prefixes.groupBy("token", "node").agg(F.first("n").alias("n"))
-    first = prefixes.groupBy("token").agg(F.min("node").alias("family"), F.count(F.lit(1)).alias("holders"))
-    shared = materialize(prefixes.join(first.where("holders > 1"), "token").select("token", "node", "n", "family"))
+    first = prefixes.groupBy("token").agg(F.min("node").alias("family"), F.max("node").alias("other"))
+    first = first.where("family < other").drop("other")
+    shared = materialize(prefixes.join(first, "token").select("token", "node", "n", "family").distinct())
 
-    # The family of a document: the first holder of most of its shared shingles.
+    # The family of a document: the first holder of most of its shared shingles, or
+    # itself if it shares too few with any.
     votes = shared.groupBy("node", "n", "family").agg(F.count(F.lit(1)).alias("votes"))
-    family = votes.groupBy("node", "n").agg(F.max_by("family", F.struct("votes", "family")).alias("family"))
+    votes = votes.groupBy("node", "n").agg(F.max(F.struct("votes", "family")).alias("best"))
+    enough = F.col("best.votes") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * per_cent / 100))
+    family = votes.select("node", "n", F.when(enough, F.col("best.family")).otherwise(F.col("node")).alias("family"))
     parts = family.groupBy("family").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
     member = materialize(
         family.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
@@ -242,29 +251,28 @@ def near_duplicates(
         .select("left", "right")
     )
 
-    # Whole texts are read again only for documents that share rare shingles.
-    source = rows.groupBy("node").agg(F.min("id").alias("id")).join(member.select("node", "grp"), "node")
-    source = source.select("node", "grp", F.col("id").alias("source_id"))
-    wanted = texts.join(source, F.col("id").eqNullSafe(F.col("source_id"))).select("node", "text")
-    sets = wanted.mapInArrow(_sets(width), "node long, shingles binary")
-    groups = materialize(
-        sets.join(member.select("node", "grp"), "node")
-        .groupBy("grp").agg(F.collect_list(F.struct("node", "shingles")).alias("sets"))
-    )
-
     # First every group by itself and against the first group of its family.
-    own = member.groupBy("grp").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    own = member.groupBy("grp").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("grp")
     heads = member.groupBy("family").agg(F.min("grp").alias("left"))
-    stars = member.select("family", F.col("grp").alias("right")).distinct().join(heads, "family").where("left < right")
-    near = own.select(F.col("grp").alias("left"), F.col("grp").alias("right")).union(stars.select("left", "right"))
-    links = materialize(_compare(near, groups, per_cent))
+    stars = member.select("family", F.col("grp").alias("right")).distinct().join(heads, "family")
+    stars = stars.where("left <> right").select("left", "right")
+    compared = own.union(stars.select("left")).union(stars.select("right")).union(pairs.select("left")).union(pairs.select("right"))
+
+    # Whole texts are read again only for the documents of these groups.
+    source = member.join(compared, "grp", "left_semi").join(rows.groupBy("node").agg(F.min("id").alias("source_id")), "node")
+    wanted = texts.join(source, F.col("id").eqNullSafe(F.col("source_id"))).select("grp", "node", "text")
+    sets = wanted.mapInArrow(_sets(width), "grp long, node long, shingles binary")
+    groups = materialize(sets.groupBy("grp").agg(F.collect_list(F.struct("node", "shingles")).alias("sets")))
+
+    alone = groups.where(F.size("sets") > 1).select(F.col("sets").alias("left_sets"), F.lit(None).cast(groups.schema["sets"].dataType).alias("right_sets"))
+    links = materialize(alone.mapInArrow(_open(per_cent), "a long, b long").union(_compare(stars, groups, per_cent)))
     found = connected_components(links)
 
     # Then the other pairs of groups, unless all their members are connected already.
     placed = member.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spread = placed.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rest = (
-        pairs.join(stars.select("left", "right"), ["left", "right"], "left_anti")
+        pairs.join(stars, ["left", "right"], "left_anti")
         .join(spread.select(F.col("grp").alias("left"), F.col("low").alias("l1"), F.col("high").alias("h1")), "left")
         .join(spread.select(F.col("grp").alias("right"), F.col("low").alias("l2"), F.col("high").alias("h2")), "right")
         .where("not (l1 = h1 and l2 = h2 and l1 = l2)")
