@@ -6,9 +6,9 @@ of both, so only those prefixes are joined. Lengths and the positions of a share
 bound the overlap that is still possible; the pairs that pass are verified on their whole
 token sets.
 
-A line goes if an earlier line matches it. So most later lines are settled by comparing
-them with the first line that holds a shared token, and only lines that this leaves open
-meet all earlier ones: a large family of near copies does not cost all its pairs.
+A line goes if an earlier line matches it. So most later lines are settled by verifying
+them against one common holder of a shared token, and only lines that this leaves open
+are verified against all earlier ones.
 """
 
 from __future__ import annotations
@@ -48,13 +48,13 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
     """The later lines of ``pairs`` (later, earlier) that match."""
-    left = sets.select(F.col("_sig").alias("later"), F.col("tokens").alias("a"))
-    right = sets.select(F.col("_sig").alias("earlier"), F.col("tokens").alias("b"))
+    left = sets.select(F.col("line").alias("later"), F.col("tokens").alias("a"))
+    right = sets.select(F.col("line").alias("earlier"), F.col("tokens").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
     return (
         pairs.join(left, "later").join(right, "earlier").withColumn("common", common)
         .where(F.col("common") * 100 >= (F.size("a") + F.size("b") - F.col("common")) * per_cent)
-        .select(F.col("later").alias("_sig")).distinct()
+        .select(F.col("later").alias("line")).distinct()
     )
 
 
@@ -88,14 +88,18 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
         lines.where(F.size("_tokens") > 0)
         .select("_doc", "_id", "_at", F.sort_array(ranked).alias("_sorted"))
         .select("_doc", "_id", "_at", n.alias("n"), F.xxhash64("_sorted").alias("_sig"), prefix.alias("prefix"))
+        .withColumn("line", F.monotonically_increasing_id())
     )
-    first = placed.groupBy("_sig").agg(F.min(F.struct("_id", "_doc", "_at")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    # Equal token sets are one line, named by the first place it occurs.
+    first = F.min(F.struct("_id", "_doc", "_at", "line", "n")).alias("first")
+    places = materialize(placed.groupBy("_sig").agg(first, F.count(F.lit(1)).alias("copies")).select("_sig", "first.line", "first.n", "first", "copies"))
 
-    index = placed.select("_sig", "n", F.struct("_id", "_doc", "_at").alias("first"), F.posexplode("prefix").alias("at", "token"))
-    index = index.groupBy("token", "_sig").agg(F.min("first").alias("first"), F.min("n").alias("n"), F.min("at").alias("at"))
-    heads = index.groupBy("token").agg(F.min(F.struct("first", "_sig", "n", "at")).alias("head"), F.count(F.lit(1)).alias("holders"))
+    distinct = placed.groupBy("_sig").agg(first, F.first("prefix").alias("prefix"))
+    index = distinct.select("first.line", F.posexplode("prefix").alias("at", "token"))
+    heads = index.groupBy("token").agg(F.min("line").alias("head"), F.max("line").alias("other"))
     # Only tokens that several different lines share remain.
-    shared = materialize(index.join(heads.where("holders > 1"), "token").drop("holders"))
+    shared = index.join(heads.where("head < other").select("token", "head"), "token")
+    shared = materialize(shared.join(places.select("line", "n", "first"), "line"))
 
     def possible(a_n: str, a_at: str, b_n: str, b_at: str) -> Column:
         """Lengths, and what can still follow a shared token, allow enough overlap."""
@@ -103,32 +107,30 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
         follow = F.least(a - F.col(a_at), b - F.col(b_at))
         return (a * 100 >= b * per_cent) & (b * 100 >= a * per_cent) & (follow * (100 + per_cent) >= (a + b) * per_cent)
 
-    stars = materialize(
-        shared.where(F.col("_sig") != F.col("head._sig")).where(possible("n", "at", "head.n", "head.at"))
-        .select(F.col("_sig").alias("later"), F.col("head._sig").alias("earlier")).distinct()
-    )
-    # Token sets of lines that can match at all, from the first place each occurs.
     again = shared.alias("x").join(shared.alias("y"), "token").where("x.first > y.first")
     again = again.where(possible("x.n", "x.at", "y.n", "y.at"))
-    pairs = materialize(again.select(F.col("x._sig").alias("later"), F.col("y._sig").alias("earlier")).distinct())
-    open_ = pairs.select(F.col("later").alias("_sig")).union(pairs.select("earlier")).distinct()
-    where = first.join(open_, "_sig").select("_sig", "first._doc", "first._at").groupBy("_doc").agg(
-        F.collect_list(F.struct("_sig", "_at")).alias("_wanted")
+    to_head = F.max(F.expr("x.line = x.head or y.line = x.head")).alias("to_head")
+    pairs = materialize(again.groupBy(F.col("x.line").alias("later"), F.col("y.line").alias("earlier")).agg(to_head))
+    stars = pairs.where("to_head")
+
+    # Token sets of lines that can match at all, from the first place each occurs.
+    open_ = pairs.select(F.col("later").alias("line")).union(pairs.select("earlier")).distinct()
+    where = places.join(open_, "line").select("line", "first._doc", "first._at").groupBy("_doc").agg(
+        F.collect_list(F.struct("line", "_at")).alias("_wanted")
     )
     wanted = texts.join(where, "_doc").select(F.split("_text", "\n").alias("_lines"), F.explode("_wanted").alias("w"))
-    sets = wanted.select(F.col("w._sig").alias("_sig"), F.get("_lines", F.col("w._at")).alias("_line"))
-    sets = materialize(sets.select("_sig", line_tokens(F.col("_line")).alias("tokens")).dropDuplicates(["_sig"]))
+    sets = wanted.select("w.line", F.get("_lines", F.col("w._at")).alias("_line"))
+    sets = materialize(sets.select("line", line_tokens(F.col("_line")).alias("tokens")).dropDuplicates(["line"]))
 
     matched = materialize(_verified(stars, sets, per_cent))
-    left = pairs.join(matched.withColumnRenamed("_sig", "later"), "later", "left_anti")
-    left = left.join(stars, ["later", "earlier"], "left_anti")
+    left = pairs.where("not to_head").join(matched.select(F.col("line").alias("later")), "later", "left_anti")
     matched = matched.union(_verified(left, sets, per_cent)).withColumn("matched", F.lit(True))
+    settled = places.join(matched, "line", "left").where("matched or copies > 1")
+    settled = settled.select("_sig", "matched", F.col("first._doc").alias("first_doc"), F.col("first._at").alias("first_at"))
 
     gone = (
-        placed.select("_doc", "_id", "_at", "_sig")
-        .join(first.where("copies > 1").select("_sig", "first"), "_sig", "left")
-        .join(matched, "_sig", "left")
-        .where(F.col("matched") | (F.struct("_id", "_doc", "_at") > F.col("first")))
+        placed.select("_doc", "_at", "_sig").join(settled, "_sig")
+        .where("matched or _doc <> first_doc or _at <> first_at")
         .groupBy("_doc").agg(F.sort_array(F.collect_set("_at")).alias("_gone"))
     )
     return _without(docs.withColumn("_doc", key).join(gone, "_doc", "left"), text_col).drop("_doc", "_gone")
