@@ -81,6 +81,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 
 
 def _plan(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("size")  # the same plan in whatever order the rows arrive
     lengths, counts = rows["size"].to_numpy(np.int64), rows["documents"].to_numpy(np.int64)
     total, target = int((lengths * counts).sum()), float(rows["target"].iloc[0])
     passes = int(target // total) if total else 0

@@ -110,7 +110,13 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     again = shared.alias("x").join(shared.alias("y"), "token").where("x.first > y.first")
     again = again.where(possible("x.n", "x.at", "y.n", "y.at"))
     to_head = F.max(F.expr("x.line = x.head or y.line = x.head")).alias("to_head")
-    pairs = materialize(again.groupBy(F.col("x.line").alias("later"), F.col("y.line").alias("earlier")).agg(to_head))
+    again = again.groupBy(F.col("x.line").alias("later"), F.col("y.line").alias("earlier")).agg(
+        to_head, F.count(F.lit(1)).alias("common"), F.first("x.n").alias("a"), F.first("y.n").alias("b")
+    )
+    # Tokens that are not common to both prefixes can only be common beyond one of them.
+    beyond = F.greatest(*[F.ceil(F.col(c) * per_cent / 100) - 1 for c in ("a", "b")])
+    enough = (F.col("common") + beyond) * (100 + per_cent) >= (F.col("a") + F.col("b")) * per_cent
+    pairs = materialize(again.where(enough).select("later", "earlier", "to_head"))
     stars = pairs.where("to_head")
 
     # Token sets of lines that can match at all, from the first place each occurs.

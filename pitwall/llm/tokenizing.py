@@ -11,7 +11,7 @@ from itertools import filterfalse
 import numpy as np
 
 # Pieces that a Python worker remembers at most.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 150_000
 # Texts encoded together.
 TEXTS = 64
 
