@@ -102,21 +102,22 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     shared = materialize(shared.join(places.select("line", "n", "first"), "line"))
 
     def possible(a_n: str, a_at: str, b_n: str, b_at: str) -> Column:
-        """Lengths, and what can still follow a shared token, allow enough overlap."""
+        """What can still follow a shared token allows enough overlap."""
         a, b = F.col(a_n), F.col(b_n)
         follow = F.least(a - F.col(a_at), b - F.col(b_at))
-        return (a * 100 >= b * per_cent) & (b * 100 >= a * per_cent) & (follow * (100 + per_cent) >= (a + b) * per_cent)
+        return follow * (100 + per_cent) >= (a + b) * per_cent
 
     again = shared.alias("x").join(shared.alias("y"), "token").where("x.first > y.first")
-    again = again.where(possible("x.n", "x.at", "y.n", "y.at"))
+    again = again.where((F.col("x.n") * 100 >= F.col("y.n") * per_cent) & (F.col("y.n") * 100 >= F.col("x.n") * per_cent))
     to_head = F.max(F.expr("x.line = x.head or y.line = x.head")).alias("to_head")
     again = again.groupBy(F.col("x.line").alias("later"), F.col("y.line").alias("earlier")).agg(
-        to_head, F.count(F.lit(1)).alias("common"), F.first("x.n").alias("a"), F.first("y.n").alias("b")
+        to_head, F.max(possible("x.n", "x.at", "y.n", "y.at")).alias("possible"),
+        F.count(F.lit(1)).alias("common"), F.first("x.n").alias("a"), F.first("y.n").alias("b")
     )
     # Tokens that are not common to both prefixes can only be common beyond one of them.
     beyond = F.greatest(*[F.ceil(F.col(c) * per_cent / 100) - 1 for c in ("a", "b")])
     enough = (F.col("common") + beyond) * (100 + per_cent) >= (F.col("a") + F.col("b")) * per_cent
-    pairs = materialize(again.where(enough).select("later", "earlier", "to_head"))
+    pairs = materialize(again.where("possible").where(enough).select("later", "earlier", "to_head"))
     stars = pairs.where("to_head")
 
     # Token sets of lines that can match at all, from the first place each occurs.
