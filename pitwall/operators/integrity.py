@@ -233,13 +233,15 @@ def invalid_values(raw: DataFrame, table_name: str, schema, required: Sequence[s
     type (``bad_type``, e.g. text in a number column or a number too wide for it).
 
     ``raw`` is the table as stored, with its own column types. Returns
-    ``table_name, row_id`` (text), ``column_name, rule``. Declared columns absent
-    from the stored table are skipped here; loading gives them their defaults.
+    ``table_name, row_id`` (text), ``column_name, rule``. A required column absent from
+    the stored table is missing in every row; other absent columns take their defaults.
     """
     checks = []
     stored = set(raw.columns)
     for field in schema.fields:
         if field.name not in stored:
+            if field.name in required:
+                checks.append(F.struct(F.lit(field.name).alias("c"), F.lit("missing_required").alias("r")))
             continue
         col = F.col(field.name)
         if field.name in required:

@@ -13,7 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import results, telemetry
+from pitwall.config import scratch_path
+from pitwall.operators import integrity, results, telemetry
 from pitwall.plans import jobs
 from pitwall.sources.documents import load_documents
 from pitwall.sources.tables import TABLE_NAMES
@@ -90,7 +91,7 @@ def _soft_delete(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 def _backfill(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     c = jobs._cat(spark, base)
     added = jobs.backfill_laps_from_documents(spark, base)
-    return {"lap_times": c["lap_times"].unionByName(added)}
+    return {"added_laps": added, "lap_times": c["lap_times"].unionByName(added)}
 
 
 def _dedupe(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -103,6 +104,14 @@ def _load(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {"table_counts": jobs.load_tables(spark, base), **tables}
 
 
+def _requests(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Invalid calls with their reasons, and the valid calls apart from them."""
+    return {
+        "quarantine": jobs.invalid_requests(spark, base),
+        "valid_requests": integrity.valid_requests(jobs._cat(spark, base)["app_requests"]),
+    }
+
+
 OUTPUTS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "load_tables": _load,
     "sell_tickets": _sale,
@@ -116,6 +125,11 @@ OUTPUTS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "soft_delete_users": _soft_delete,
     "backfill_laps_from_documents": _backfill,
     "dedupe_laps": _dedupe,
+    "invalid_requests": _requests,
+    "upsert_results": lambda spark, base: {"session_results": jobs.upsert_results(spark, base)},
+    "accumulate_standings": lambda spark, base: {"standings_drivers": jobs.accumulate_standings(spark, base)},
+    "team_standings": lambda spark, base: {"standings_teams": jobs.team_standings(spark, base)},
+    "replay_leaderboard": lambda spark, base: {"leaderboards": jobs.replay_leaderboard(spark, base)},
 }
 
 
@@ -133,3 +147,11 @@ def write_outputs(spark: SparkSession, job: str, base: str, out: str) -> list[st
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{name}")
     return list(tables)
+
+
+def written(spark: SparkSession, job: str, base: str, table: str) -> DataFrame:
+    """Write every table of ``job`` to a new folder under the checkpoint folder, then
+    return ``table`` as it was written."""
+    out = scratch_path(spark, job)
+    write_outputs(spark, job, base, out)
+    return spark.read.parquet(f"{out}/{table}")

@@ -14,17 +14,29 @@ from pitwall.schemas import DEFAULTS, SCHEMAS
 TABLE_NAMES = tuple(SCHEMAS)
 
 
-def _file_columns(spark: SparkSession, path: str, fmt: str) -> set[str] | None:
-    """Column names physically present in the stored files (footer read only)."""
-    if fmt != "parquet":
-        return None
-    return {f.name for f in spark.read.parquet(path).schema.fields}
-
-
 # Change-stamp columns that take the load instant when a source lacks them.
 STAMPED_ON_LOAD = ("created_at", "updated_at")
 
 
+def _literal(value: object, kind: T.DataType) -> str:
+    """``value`` as a SQL constant of type ``kind``."""
+    return f"CAST('{value}' AS {kind.simpleString()})"
+
+
+def stored_schema(table: str, at: datetime | None = None) -> T.StructType:
+    """The declared schema, with each column's default as the value that rows of a file
+    without that column have. Files of one table may differ in their columns."""
+    defaults = dict(DEFAULTS.get(table, {}))
+    if at is not None:
+        defaults.update({c: at.isoformat() for c in STAMPED_ON_LOAD if c in SCHEMAS[table].fieldNames()})
+    fields = []
+    for f in SCHEMAS[table].fields:
+        value = _literal(defaults[f.name], f.dataType) if f.name in defaults else None
+        metadata = {"CURRENT_DEFAULT": value, "EXISTS_DEFAULT": value} if value else {}
+        fields.append(T.StructField(f.name, f.dataType, f.nullable, metadata))
+    return T.StructType(fields)
+
+
 def conform(df: DataFrame, table: str, present: Iterable[str] | None = None, at: datetime | None = None) -> DataFrame:
     """Shape ``df`` to the declared schema of ``table``.
 
@@ -53,21 +65,15 @@ def conform(df: DataFrame, table: str, present: Iterable[str] | None = None, at:
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet", at: datetime | None = None) -> DataFrame:
     """Read one table from ``path`` with its declared schema and column defaults.
 
-    Parquet files are read with the declared schema, so a stored column of another
-    type is an error rather than a silent conversion; CSV and JSON are read with the
-    declared schema as well. Absent columns are filled as :func:`conform` describes.
+    Every file is read with the whole declared schema: stored values and NULLs stay, and
+    a column that a file lacks takes its default for the rows of that file. A stored column
+    of another type, or a value that does not convert, fails the job. CSV columns match by
+    their header, not by position.
     """
-    schema = SCHEMAS[table]
-    present = _file_columns(spark, path, fmt)
-    if present is not None:
-        # Only read the declared columns that exist; the rest are filled in.
-        kept = T.StructType([f for f in schema.fields if f.name in present])
-        df = spark.read.schema(kept).parquet(path)
-    else:
-        reader = spark.read.schema(schema)
-        df = reader.option("header", "true").csv(path) if fmt == "csv" else reader.json(path)
-        present = {f.name for f in schema.fields}
-    return conform(df, table, present, at)
+    if fmt == "csv":
+        return conform(spark.read.option("header", "true").csv(path), table, at=at)
+    reader = spark.read.schema(stored_schema(table, at))
+    return conform(reader.option("mode", "FAILFAST").json(path) if fmt == "json" else reader.parquet(path), table)
 
 
 def read_stream(
@@ -81,10 +87,7 @@ def read_stream(
     """
     from pitwall.streaming.state import is_directory
 
-    schema = SCHEMAS[table]
-    present = _file_columns(spark, path, "parquet")
-    kept = T.StructType([f for f in schema.fields if f.name in present])
-    reader = spark.readStream.schema(kept)
+    reader = spark.readStream.schema(stored_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, path):
@@ -92,7 +95,7 @@ def read_stream(
     else:
         folder, _, name = path.rstrip("/").rpartition("/")
         df = reader.option("pathGlobFilter", name).parquet(folder)
-    return conform(df, table, present)
+    return conform(df, table)
 
 
 class Catalog:

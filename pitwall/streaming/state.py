@@ -59,14 +59,20 @@ class Commits:
 
     def record(self, batch_id: int, attempt: str, buckets: Iterable[int] = ()) -> None:
         fs, jpath, jvm = _fs(self.spark, f"{self.folder}/{batch_id}")
-        if fs.exists(jpath):
+        if self.has(batch_id):
             return
+        if fs.exists(jpath):  # an empty marker, left by a stop while it was written
+            fs.rename(jpath, jvm.org.apache.hadoop.fs.Path(f"{self.folder}/.{batch_id}-empty-{attempt}"))
         text = attempt + "\n" + ",".join(str(b) for b in buckets)
-        stream = fs.create(jpath, False)
+        # Written under another name first: a marker exists only once it is complete.
+        draft = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/.{batch_id}-{attempt}")
+        stream = fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
+        if not fs.rename(draft, jpath):
+            raise OSError(f"could not commit batch {batch_id} under {self.folder}")
 
     def committed(self) -> dict[int, tuple[str, list[int]]]:
         """Batch id -> (attempt, buckets) for every committed batch."""
@@ -76,7 +82,7 @@ class Commits:
         out = {}
         for status in fs.listStatus(jpath):
             name = status.getPath().getName()
-            if not name.isdigit():
+            if not name.isdigit() or not status.getLen():
                 continue
             stream = fs.open(status.getPath())
             try:
@@ -90,7 +96,7 @@ class Commits:
 
     def has(self, batch_id: int) -> bool:
         fs, jpath, _ = _fs(self.spark, f"{self.folder}/{batch_id}")
-        return fs.exists(jpath)
+        return fs.exists(jpath) and fs.getFileStatus(jpath).getLen() > 0
 
 
 def _attempt() -> str:

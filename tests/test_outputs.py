@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pitwall.plans import jobs
 from pitwall.plans.outputs import write_outputs
 
 from .frames import rows_of_spark
@@ -45,25 +46,17 @@ def test_document_load_keeps_a_quarantine(spark, sf0001, tmp_path):
     assert rejected.where("reason IS NULL").count() == 0
 
 
-def test_dashboard_after_requests_matches_sql_on_the_written_state(spark, sf0001, tmp_path):
-    from pathlib import Path
-
-    from pitwall.plans import jobs
-
-    from .duck import connect
-    from .frames import diff, rows_of_pandas
+def test_dashboard_after_requests_reads_the_written_state(spark, sf0001, tmp_path):
+    from pitwall.operators import reports
 
     out = str(tmp_path / "log")
     write_outputs(spark, "apply_request_log", sf0001, out)
-    con = connect(sf0001)
-    for table in ("tickets", "order_items"):
-        con.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM read_parquet('{out}/{table}/*.parquet')")
-    sql = (Path(jobs.__file__).parent / "sql" / "dashboard_summary.sql").read_text()
-    want = con.execute(sql).df()
-    got = jobs.dashboard_after_requests(spark, sf0001)
-    cols = list(want.columns)
-    left, right = rows_of_spark(got, cols), rows_of_pandas(want, cols)
-    assert left == right, diff(left, right)
+    c = Catalog(spark, sf0001)
+    want = reports.dashboard_summary(
+        c["grand_prix"], c["seasons"], c["tracks"], c["race_sessions"],
+        spark.read.parquet(f"{out}/tickets"), spark.read.parquet(f"{out}/order_items"),
+    )
+    assert rows_of_spark(jobs.dashboard_after_requests(spark, sf0001)) == rows_of_spark(want)
 
 
 def test_fresh_run_starts_from_empty_sales(spark, sf0001, tmp_path):

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import types as T
 
-from pitwall.sources.tables import conform, read_table
+from pitwall.sources.tables import conform, read_stream, read_table
+from pitwall.streaming.state import BatchLog
 
 AT = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -33,3 +35,41 @@ def test_type_mismatch_fails(spark, tmp_path):
     spark.createDataFrame([(1, "nineteen ninety")], "id bigint, year string").write.parquet(path)
     with pytest.raises(Exception):
         read_table(spark, path, "seasons").collect()
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_files_of_one_table_may_differ_in_columns(spark, tmp_path, order):
+    path = str(tmp_path / "tickets")
+    parts = [
+        spark.createDataFrame([(1, 10)], "id bigint, session_id bigint"),
+        spark.createDataFrame([(2, True), (3, None)], "id bigint, is_sold boolean"),
+    ]
+    for i in order:
+        parts[i].coalesce(1).write.mode("append").parquet(path)
+    want = {1: (10, False), 2: (None, True), 3: (None, None)}
+    assert {r.id: (r.session_id, r.is_sold) for r in read_table(spark, path, "tickets").collect()} == want
+    stream = read_stream(spark, path, "tickets").writeStream.format("memory").queryName(f"mixed{order[0]}")
+    stream = stream.option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    stream.awaitTermination()
+    assert {r.id: (r.session_id, r.is_sold) for r in spark.table(f"mixed{order[0]}").collect()} == want
+
+
+def test_text_files_match_columns_by_name_and_fail_on_bad_values(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("year,id\n2026,1\n")
+    (tmp_path / "bad.csv").write_text("id,year\n1,soon\n")
+    (tmp_path / "good.json").write_text('{"year": 2026, "id": 1}\n')
+    (tmp_path / "bad.json").write_text('{"id": 1, "year": "soon"}\n')
+    for kind in ("csv", "json"):
+        row = read_table(spark, str(tmp_path / f"good.{kind}"), "seasons", kind).first()
+        assert (row.id, row.year, row.is_active) == (1, 2026, False)
+        with pytest.raises(Exception):
+            read_table(spark, str(tmp_path / f"bad.{kind}"), "seasons", kind).collect()
+
+
+def test_an_empty_commit_marker_is_no_commit(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), T.StructType([T.StructField("x", T.LongType())]))
+    log.write(spark.range(2).withColumnRenamed("id", "x"), 0)
+    (tmp_path / "_commits" / "1").touch()
+    assert log.read().count() == 2
+    log.write(spark.range(3).withColumnRenamed("id", "x"), 1)
+    assert log.read().count() == 5
