@@ -343,6 +343,15 @@ def lap_history(spark: SparkSession, base: str) -> DataFrame:
     return telemetry.lap_history(c["lap_times"], telemetry.request_keys(c["app_requests"]))
 
 
+def lap_history_by_session(spark: SparkSession, base: str) -> DataFrame:
+    """Every lap of every session with a submitted result, all drivers, with lap times."""
+    c = _cat(spark, base)
+    calls = c["app_requests"].where("kind = 'record_result' and session_id is not null")
+    laps = c["lap_times"].join(calls.select("session_id").distinct(), "session_id", "left_semi")
+    total = F.col("sector_1") + F.col("sector_2") + F.col("sector_3")
+    return laps.select(*c["lap_times"].columns, total.cast("decimal(8,3)").alias("lap_time"))
+
+
 def find_documents(spark: SparkSession, base: str) -> DataFrame:
     """First loaded telemetry document of every requested key."""
     c = _cat(spark, base)
