@@ -2,9 +2,9 @@
 
 A line's tokens are its distinct five-word shingles. They are ordered by rarity in the
 corpus. Two lines whose token sets are similar enough share a token among the first few
-of both, so only those prefixes are joined. Lengths and the positions of a shared token
-bound the overlap that is still possible; the pairs that pass are verified on their whole
-token sets.
+of both, so only those prefixes are joined, a still shorter one for the shorter line of a
+pair. Lengths and the positions of a shared token bound the overlap that is still possible,
+within the join; the pairs that pass are verified on their whole token sets.
 
 A line goes if an earlier line matches it. So most later lines are settled by verifying
 them against one common holder of a shared token, and only lines that this leaves open
@@ -20,13 +20,18 @@ from pitwall.config import materialize
 
 # Words in a token. Shorter lines repeat by chance and always stay.
 WIDTH = 5
-# Hash buckets in which token frequencies are counted, by their order of magnitude.
-BUCKETS = 4_096
+# Hash buckets in which token frequencies are counted, by their order of magnitude. More
+# buckets tell more of the frequent tokens from the rest; any number gives the same result.
+BUCKETS = 65_536
 
 
 def line_tokens(line: Column) -> Column:
     """Hashes of the distinct shingles of a line, none for a line of fewer words."""
-    words = F.array_remove(F.split(F.lower(line), r"[\x20\x09-\x0D]+"), "")
+    spaced = F.lower(line)
+    for blank in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    # Splitting at a plain character is much faster than at a pattern.
+    words = F.array_remove(F.split(spaced, " "), "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
 
     def shingles(h: Column) -> Column:
@@ -74,7 +79,9 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     texts = docs.select(key.alias("_doc"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     lines = _numbered_lines(texts.where("_text is not null")).withColumn("_tokens", line_tokens(F.col("_line")))
 
-    totals = lines.select(F.explode("_tokens").alias("t")).groupBy(_bucket(F.col("t")).alias("b")).count().collect()
+    # An outer explode gets no filter for empty arrays, which would compute the tokens twice.
+    tokens = lines.select(F.explode_outer("_tokens").alias("t"))
+    totals = tokens.groupBy(_bucket(F.col("t")).alias("b")).count().where("b is not null").collect()
     order = ["0"] * BUCKETS
     for bucket, n in totals:
         order[bucket] = str(int(4 * n).bit_length() * 4 + (int(n) >> max(0, int(n).bit_length() - 3) & 3))
@@ -85,39 +92,31 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     n = F.size("_sorted")
     prefix = F.slice("_sorted", 1, F.greatest(F.lit(0), n - F.ceil(n * per_cent / 100).cast("int") + 1))
     placed = materialize(
-        lines.where(F.size("_tokens") > 0)
-        .select("_doc", "_id", "_at", F.sort_array(ranked).alias("_sorted"))
+        lines.select("_doc", "_id", "_at", F.sort_array(ranked).alias("_sorted"))
         .select("_doc", "_id", "_at", n.alias("n"), F.xxhash64("_sorted").alias("_sig"), prefix.alias("prefix"))
         .withColumn("line", F.monotonically_increasing_id())
-    )
+    ).where("n > 0")
     # Equal token sets are one line, named by the first place it occurs.
     first = F.min(F.struct("_id", "_doc", "_at", "line", "n")).alias("first")
     places = materialize(placed.groupBy("_sig").agg(first, F.count(F.lit(1)).alias("copies")).select("_sig", "first.line", "first.n", "first", "copies"))
 
+    # Similar lines share a token whose place leaves enough tokens behind it in both. For the
+    # shorter of the two, that place is among fewer tokens than the prefix holds: it leads.
     distinct = placed.groupBy("_sig").agg(first, F.first("prefix").alias("prefix"))
-    index = distinct.select("first.line", F.posexplode("prefix").alias("at", "token"))
-    heads = index.groupBy("token").agg(F.min("line").alias("head"), F.max("line").alias("other"))
+    index = distinct.select("first.line", "first.n", F.posexplode("prefix").alias("at", "token"))
+    index = index.withColumn("leads", (F.col("n") - F.col("at")) * (100 + per_cent) >= 2 * F.col("n") * per_cent)
+    heads = index.groupBy("token").agg(F.min("line").alias("head"), F.max("line").alias("other"), F.max("leads").alias("led"))
     # Only tokens that several different lines share remain.
-    shared = index.join(heads.where("head < other").select("token", "head"), "token")
-    shared = materialize(shared.join(places.select("line", "n", "first"), "line"))
-
-    def possible(a_n: str, a_at: str, b_n: str, b_at: str) -> Column:
-        """What can still follow a shared token allows enough overlap."""
-        a, b = F.col(a_n), F.col(b_n)
-        follow = F.least(a - F.col(a_at), b - F.col(b_at))
-        return follow * (100 + per_cent) >= (a + b) * per_cent
-
-    again = shared.alias("x").join(shared.alias("y"), "token").where("x.first > y.first")
-    again = again.where((F.col("x.n") * 100 >= F.col("y.n") * per_cent) & (F.col("y.n") * 100 >= F.col("x.n") * per_cent))
-    to_head = F.max(F.expr("x.line = x.head or y.line = x.head")).alias("to_head")
-    again = again.groupBy(F.col("x.line").alias("later"), F.col("y.line").alias("earlier")).agg(
-        to_head, F.max(possible("x.n", "x.at", "y.n", "y.at")).alias("possible"),
-        F.count(F.lit(1)).alias("common"), F.first("x.n").alias("a"), F.first("y.n").alias("b")
-    )
-    # Tokens that are not common to both prefixes can only be common beyond one of them.
-    beyond = F.greatest(*[F.ceil(F.col(c) * per_cent / 100) - 1 for c in ("a", "b")])
-    enough = (F.col("common") + beyond) * (100 + per_cent) >= (F.col("a") + F.col("b")) * per_cent
-    pairs = materialize(again.where("possible").where(enough).select("later", "earlier", "to_head"))
+    shared = index.join(heads.where("head < other and led").select("token", "head"), "token")
+    shared = materialize(shared.join(places.select("line", "first"), "line"))
+
+    x, y = shared.alias("x"), shared.where("leads").alias("y")
+    longer = F.expr("x.n > y.n or (x.n = y.n and x.line > y.line)") & (F.col("y.n") * 100 >= F.col("x.n") * per_cent)
+    follow = F.least(F.expr("x.n - x.at"), F.expr("y.n - y.at"))
+    enough = follow * (100 + per_cent) >= F.expr("x.n + y.n") * per_cent
+    later, earlier = (F.expr(f"if(x.first {sign} y.first, x.line, y.line)") for sign in "><")
+    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & longer & enough).groupBy(later.alias("later"), earlier.alias("earlier"))
+    pairs = materialize(pairs.agg(F.max(F.expr("x.line = x.head or y.line = x.head")).alias("to_head")))
     stars = pairs.where("to_head")
 
     # Token sets of lines that can match at all, from the first place each occurs.
