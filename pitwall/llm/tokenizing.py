@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import filterfalse
@@ -21,6 +22,10 @@ _DIGITS = "0-9²³¹¼-¾"
 _PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_DIGITS}]+| ?[^\s{_LETTERS}{_DIGITS}]+|\s+(?!\S)|\s+")
 _PLAIN = re.compile(r"[\t\n\r\x20-\x7e¡-ſ]*")
 
+# Byte-level BPE spells printable bytes as themselves and the others as characters from 256 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SPELLED = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 class PieceEncoder:
     """Encodes texts to the same ids as the tokenizer in ``path``.
@@ -42,6 +47,11 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _piece(self, piece: str) -> bytes:
+        """The ids of one piece, from the merges alone, without the tokenizer's own split."""
+        tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(_SPELLED))
+        return array("I", [t.id for t in tokens]).tobytes()
+
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for at in range(0, len(texts), TEXTS):
@@ -54,8 +64,7 @@ class PieceEncoder:
             for p in pieces:
                 if p:
                     unseen.update(filterfalse(self.cache.__contains__, p))
-            new = list(unseen)
-            self.cache.update(zip(new, self._raw(new), strict=True))
+            self.cache.update((u, self._piece(u)) for u in unseen)
             known = self.cache.__getitem__
             for text, p in zip(some, pieces, strict=True):
                 yield self._raw([text])[0] if p is None else b"".join(map(known, p))
