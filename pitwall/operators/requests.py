@@ -136,6 +136,7 @@ def apply_request_log(
     order_items: DataFrame,
     at: datetime | None = None,
     order_base: int | None = None,
+    item_base: int | None = None,
 ) -> RequestLogRun:
     """Apply result, sale and cancellation calls in units, all or nothing per unit.
 
@@ -143,7 +144,7 @@ def apply_request_log(
     rejected unit keep their reason (``invalid_result``, ``unknown_ticket``,
     ``unknown_user``, ``already_sold``, ``no_price``), the others get
     ``unit_failed``. The k-th applied sale by seq creates order ``order_base + k``
-    (default: the largest existing order id). A cancellation succeeds on any order;
+    (default: the largest existing order id) and item ``item_base + k`` likewise. A cancellation succeeds on any order;
     it refunds an order that exists at its turn and frees the order's tickets.
     Changed rows are stamped with ``at`` and the call's actor (default 1).
     """
@@ -156,7 +157,7 @@ def apply_request_log(
     applied_sales = marked.where(F.col("_applied") & (F.col("kind") == "sell_ticket"))
     taken = applied_sales.select("ticket_id", F.col("_start").alias("_taker"))
     base = max_id(orders) if order_base is None else order_base
-    item_base = max_id(order_items)
+    item_base = max_id(order_items) if item_base is None else item_base
     numbered = assign_ids(applied_sales.select("seq", "_start", "actor_id", "ticket_id", "user_id", "price"), ["seq"], out="_k")
     sold = materialize(numbered.withColumn("order_id", F.col("_k") + base).withColumn("_item_id", F.col("_k") + item_base))
 

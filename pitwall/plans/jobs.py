@@ -210,7 +210,8 @@ def fresh_sales_run_run(spark: SparkSession, base: str):
     c = _cat(spark, base)
     reset = sales.reset_sales(c["tickets"], c["ticket_orders"], c["order_items"], RUN_AT)
     run = apply_log(c["app_requests"], c["race_sessions"], c["grand_prix"], reset.tickets, c["price_tiers"],
-                    c["users"], reset.orders, reset.order_items, RUN_AT, order_base=max_id(c["ticket_orders"]))
+                    c["users"], reset.orders, reset.order_items, RUN_AT,
+                    order_base=max_id(c["ticket_orders"]), item_base=max_id(c["order_items"]))
     return reset, run
 
 

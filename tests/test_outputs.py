@@ -74,6 +74,8 @@ def test_fresh_run_starts_from_empty_sales(spark, sf0001, tmp_path):
     # Every ticket starts unsold, so exactly the tickets of orders still paid are sold.
     sold = {r.id for r in spark.read.parquet(f"{out}/tickets").where("is_sold").select("id").collect()}
     items = spark.read.parquet(f"{out}/order_items")
+    # New items never reuse an id of an item that the reset removed.
+    assert items.agg({"id": "min"}).first()[0] > c["order_items"].agg({"id": "max"}).first()[0]
     paid = {r.ticket_id for r in items.join(orders.where("status = 'PAID'").selectExpr("id AS order_id"), "order_id").collect()}
     assert sold == paid
     assert spark.read.parquet(f"{out}/sessions_extended").count() == Catalog(spark, sf0001)["race_sessions"].join(
