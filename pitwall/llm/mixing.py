@@ -1,8 +1,8 @@
 """Mixing sources to target weights by fitting exact word budgets.
 
 Documents are counted by source and exact length. Each source's budget is spent on
-whole passes over the source, then on an even share of every length, and the rest by a
-subset-sum over the remaining lengths. Documents are then picked by a seeded hash, as
+whole passes over the source, then on an even share of every length, and the rest by
+subset-sums over the remaining lengths, in coarse units while the rest is large. Documents are then picked by a seeded hash, as
 many of each length as the plan says. The plan works on length counts only, so its size
 follows the number of distinct lengths, not of documents.
 """
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pitwall.config import materialize
 from pitwall.operators.numbering import number_rows
 
-# Words that the subset-sum places at most; larger rests shrink by single documents first.
-SUBSET_WORDS = 65_536
+# Units that one subset-sum places at most; a unit is one word unless the rest is larger.
+SUBSET_UNITS = 65_536
 
 
 def share_targets(sizes: Sequence[float], weights: Sequence[float], most: float = 3.0) -> list[float]:
@@ -63,21 +63,41 @@ def subset_sum(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     return taken
 
 
+def fill(lengths: np.ndarray, counts: np.ndarray, budget: int, room: int) -> np.ndarray:
+    """Documents of each length to take for ``budget`` words, until no other fits.
+
+    A budget of more than SUBSET_UNITS words is placed in units of several words, with
+    lengths rounded up so that it is never passed. What rounding leaves is placed again in
+    smaller units. ``room`` words are held back for the last step, which counts in words.
+    """
+    taken = np.zeros(len(lengths), np.int64)
+    while budget > SUBSET_UNITS:
+        unit = -(-budget // SUBSET_UNITS)
+        more = subset_sum(-(-lengths // unit), counts - taken, (budget - room) // unit)
+        if not more.any():
+            break
+        taken += more
+        budget -= int((more * lengths).sum())
+    for i in np.argsort(-lengths, kind="stable"):
+        if budget <= SUBSET_UNITS:
+            return taken + subset_sum(lengths, counts - taken, budget)
+        more = min(int(counts[i] - taken[i]), budget // max(1, int(lengths[i])))
+        taken[i] += more
+        budget -= more * int(lengths[i])
+    return taken
+
+
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """Documents of each length to take for ``budget`` words, below the total: an even
-    share of every length first, then the rest by :func:`subset_sum`."""
+    share of every length first, then the rest by :func:`fill`."""
     total = int((lengths * counts).sum())
     if budget <= 0 or total == 0:
         return np.zeros(len(lengths), np.int64)
     taken = np.array([int(c) * budget // total for c in counts], np.int64)
     rest = budget - int((taken * lengths).sum())
-    for i in np.argsort(-lengths, kind="stable"):
-        if rest <= SUBSET_WORDS:
-            break
-        if taken[i] < counts[i] and lengths[i] <= rest:
-            taken[i] += 1
-            rest -= int(lengths[i])
-    return taken + subset_sum(lengths, counts - taken, min(rest, SUBSET_WORDS))
+    # Room lets short documents meet the budget exactly; a few long ones may need all of it.
+    plans = [fill(lengths, counts - taken, rest, room) for room in (SUBSET_UNITS // 2, 0)]
+    return taken + max(plans, key=lambda plan: int((plan * lengths).sum()))
 
 
 def _plan(rows: pd.DataFrame) -> pd.DataFrame:
