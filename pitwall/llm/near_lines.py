@@ -1,6 +1,7 @@
 """Near-duplicate lines: an exact set-similarity join that removes later matches.
 
-A line's tokens are its distinct five-word shingles. They are ordered by rarity in the
+A line's tokens are its distinct five-word shingles; a shorter line has one token, its whole
+word sequence, so it matches only lines of the same words. Tokens are ordered by rarity in the
 corpus. Two lines whose token sets are similar enough share a token among the first few
 of both, so only those prefixes are joined, a still shorter one for the shorter line of a
 pair. Lengths and the positions of a shared token bound the overlap that is still possible,
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pitwall.config import materialize
 
-# Words in a token. Shorter lines repeat by chance and always stay.
+# Words in a token, unless the line has fewer.
 WIDTH = 5
 # Hash buckets in which token frequencies are counted, by their order of magnitude. More
 # buckets tell more of the frequent tokens from the rest; any number gives the same result.
@@ -26,7 +27,8 @@ BUCKETS = 65_536
 
 
 def line_tokens(line: Column) -> Column:
-    """Hashes of the distinct shingles of a line, none for a line of fewer words."""
+    """Hashes of the distinct shingles of a line: one for a line of fewer words, none for
+    a line without words."""
     spaced = F.lower(line)
     for blank in "\t\n\v\f\r":
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
@@ -35,8 +37,9 @@ def line_tokens(line: Column) -> Column:
     hashes = F.transform(words, lambda w: F.xxhash64(w))
 
     def shingles(h: Column) -> Column:
-        last = F.size(h) - WIDTH
-        at = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        last = F.greatest(F.size(h) - WIDTH, F.lit(0))
+        at = F.when(F.size(h) > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        # Places after the end of a short line are null, which the hash passes over.
         return F.array_distinct(F.transform(at, lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WIDTH)])))
 
     # The hashes are bound to a lambda variable so that they are computed once.
@@ -68,9 +71,10 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     columns, ``n_lines`` and ``n_removed``.
 
     Lines are separated by line feeds and come in the order of document id (null first),
-    then line number. A line of at least five words is removed when the Jaccard similarity
-    of its token set with that of any earlier line is ``per_cent`` / 100 or more. All other
-    lines stay as they are. A document that loses every line keeps its row with an empty
+    then line number. A line is removed when the Jaccard similarity of its token set with
+    that of any earlier line is ``per_cent`` / 100 or more; a line of fewer than five words,
+    when an earlier line has the same words. All other lines, and those without words, stay
+    as they are. A document that loses every line keeps its row with an empty
     text; null texts stay null. Repeated rows with the same id and text count as one
     document, so both keep the same lines. ``docs`` must not have columns of the names
     ``n_lines`` and ``n_removed``.

@@ -96,7 +96,7 @@ def test_lines_equal_brute_force(spark, corpus):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            tokens = {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+            tokens = {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, min(1, len(words))))}
             if not tokens or not any(100 * len(tokens & s) >= 80 * len(tokens | s) for s in seen):
                 kept.append(line)
             seen.append(tokens or {None})
@@ -108,6 +108,12 @@ def test_lines_equal_brute_force(spark, corpus):
     assert drop_near_lines(spark.createDataFrame([], DOC)).count() == 0
 
 
+def test_short_lines_stay_once(spark):
+    texts = ["Read more\n\none two three four\nmore", "read  more\n\nread\none two three\nONE two three four", "more\nmore read"]
+    rows = drop_near_lines(spark.createDataFrame([(i, t, "s", 0.0) for i, t in enumerate(texts)], DOC)).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "\nread\none two three", 2: "more read"}
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr("pitwall.llm.near_vectors.CELL_VECTORS", 20)
     monkeypatch.setattr("pitwall.llm.near_vectors.BLOCK_VECTORS", 16)
