@@ -32,12 +32,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return cleaned.withColumn("n_chars", changed.cast("long")).select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a written number of its own for every row: ids may repeat or be null."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest id, of every group of near duplicates."""
-    groups = near_duplicates(docs, width=5, per_cent=80)
-    others = groups.where("component_id < doc_id or (doc_id is null and component_id is not null)").select("doc_id")
-    kept = docs.alias("d").join(others.alias("o"), F.expr("d.doc_id <=> o.doc_id"), "left_anti")
-    return kept.dropDuplicates(["doc_id"])
+    """One document, that of the smallest id, of every group of near duplicates, and every
+    document in no group."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, width=5, per_cent=80, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(least.alias("kept")).select("kept._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
