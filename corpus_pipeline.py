@@ -49,9 +49,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as a mix of sources in the ratio 1 : 2 : 3 takes them."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    mixed = docs.alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id"))
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))).select("d.*")
+    rows = _numbered(docs)
+    copies = mix_sources(rows, carry=["_row"]).where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies"))
+    mixed = rows.join(copies, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+    return mixed.select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
