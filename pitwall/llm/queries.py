@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from pitwall.config import scratch_path
 from pitwall.llm.chat import format_chats, parse_chats
+from pitwall.llm.chat_repair import repair_conversations
 from pitwall.llm.exact_copies import exact_copies, text_digest
+from pitwall.llm.line_quality import fit_quality, score_quality
 from pitwall.llm.mixing import mix_sources
 from pitwall.llm.near_lines import drop_near_lines
 from pitwall.llm.near_texts import near_duplicates
@@ -109,16 +111,37 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _held_out():
+    """True for a fifth of the ids, whose labels no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score of every document, learned without a fifth of the ids."""
-    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs, labels, held_out = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"), _held_out()
     model = fit_toxicity(docs.where(~held_out), labels.where(~held_out))
     return score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, learned without a fifth of the ids."""
+    docs, labels, held_out = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"), _held_out()
+    model = fit_quality(docs.where(~held_out), labels.where(~held_out))
+    return score_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     return mix_sources(_documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def repaired_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and digest of every conversation of both tables."""
+    chats = repair_conversations(turns, conversations)
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    digest = F.sha2(F.array_join(lines, "\n").cast("binary"), 256)
+    return chats.withColumn("repaired_sha256", digest).drop("repaired")
