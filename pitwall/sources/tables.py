@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.schemas import DEFAULTS, SCHEMAS
+from pitwall.sources.committed import is_directory
 
 TABLE_NAMES = tuple(SCHEMAS)
 
@@ -85,8 +86,6 @@ def read_stream(
     is watched for that name only). Rows get the declared schema and defaults, as
     with :func:`read_table`. ``max_files_per_trigger`` bounds each micro-batch.
     """
-    from pitwall.streaming.state import is_directory
-
     reader = spark.readStream.schema(stored_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -148,14 +147,7 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def append_rows(target: DataFrame, rows: DataFrame, table: str | None = None) -> DataFrame:
-    """``target`` with ``rows`` appended; columns match by name, missing ones are NULL
-    or, when ``table`` is given, take that table's defaults."""
-    if table is not None:
-        rows = conform(rows, table)
-    return target.unionByName(rows, allowMissingColumns=True)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a table as Parquet. Never point ``path`` at a folder the same plan reads."""
-    df.write.mode(mode).parquet(path)
+def append_rows(rows: DataFrame, path: str, table: str) -> None:
+    """Add ``rows`` to the stored table at ``path`` as new files; stored files stay as they
+    are. Columns match by name, and missing ones take their defaults."""
+    conform(rows, table).write.mode("append").parquet(path)

@@ -1,12 +1,8 @@
 """Laps folded into one document per (session, driver) as the timing feed delivers them.
 
-Each micro-batch keeps the lowest-id copy of every lap it carries (copies agree in
-every column but id) and logs those rows under ``bucket`` folders, a hash of the
-key. The documents of the buckets the batch touched are then rebuilt from the log
-of those buckets alone and stored as those buckets' new version, so a batch costs in proportion to the keys it touched, not to the
-whole history; the documents keep one committed version per bucket. A redelivered copy that arrives in a later batch is the same lap
-again and collapses into it when the document is rebuilt; late laps sort into
-place by lap number. A replayed batch that already committed writes nothing.
+A micro-batch adds its laps to the stored laps of the cars it names and writes those cars'
+documents anew. A redelivered lap equals a stored one in every column but id and is dropped;
+late laps sort into place by lap number.
 """
 
 from __future__ import annotations
@@ -15,53 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.operators.telemetry import KEY, dedupe_laps, nest_laps
-from pitwall.schemas import LAP_COLUMNS, LAPS, SCHEMAS
-from pitwall.streaming.state import BatchLog, BucketedVersions, run_available
+from pitwall.config import materialize
+from pitwall.operators.telemetry import KEY, dedupe_laps
+from pitwall.schemas import LAP_COLUMNS, LAP_FIELDS, SCHEMAS
+from pitwall.sources.committed import CommittedTables, Table
+from pitwall.streaming.state import run_available
 
-# Buckets of the key; at most Spark's parallel listing threshold (32) folders per batch.
-DEFAULT_BUCKETS = 32
-
-LOGGED = T.StructType(SCHEMAS["lap_times"].fields + [T.StructField("bucket", T.IntegerType())])
+# A stored lap has every column of a delivered one; lap number and id come first, to sort by.
+_REST = [c for c in LAP_COLUMNS if c not in (*KEY, "lap_number", "id")]
+LAP = T.StructType([SCHEMAS["lap_times"][c] for c in ("lap_number", "id", *_REST)])
 
 DOCUMENTS = T.StructType([
     T.StructField("session_id", T.LongType()), T.StructField("driver_id", T.LongType()),
-    T.StructField("car_setup", T.VariantType()), T.StructField("laps", LAPS),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("car_setup", T.VariantType()), T.StructField("laps", T.ArrayType(LAP)),
 ])
 
 
-def key_bucket(buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(buckets)).cast("int")
+def fold_laps(documents: DataFrame, laps: DataFrame) -> DataFrame:
+    """The laps of ``documents`` and ``laps``, each once, as one array per session and driver."""
+    stored = documents.select(*KEY, F.inline("laps")).select(*LAP_COLUMNS)
+    lap = F.struct(*LAP.fieldNames())
+    return dedupe_laps(stored.unionByName(laps)).groupBy(*KEY).agg(F.sort_array(F.collect_list(lap)).alias("laps"))
 
 
-def run_ingest_laps(
-    spark: SparkSession,
-    laps: DataFrame,
-    setups: DataFrame,
-    root: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+def run_ingest_laps(spark: SparkSession, laps: DataFrame, setups: DataFrame, root: str) -> DataFrame:
     """Fold the laps available in ``laps`` (a stream) into documents; return them.
 
     ``setups`` gives the car setup of each key (``session_id, driver_id,
     car_setup``), NULL where a key has none.
     """
-    log = BatchLog(spark, f"{root}/laps", LOGGED, bucket_column="bucket")
-    documents = BucketedVersions(spark, f"{root}/documents", DOCUMENTS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = dedupe_laps(batch.select(*LAP_COLUMNS)).withColumn("bucket", key_bucket(buckets))
-        log.write(fresh, batch_id)
-        touched = sorted(
-            r[0] for r in log.read(with_batch=True).where(F.col("batch") == batch_id).select("bucket").distinct().collect()
-        )
-        if not touched:
-            documents.write(spark.createDataFrame([], DOCUMENTS), batch_id, [])
-            return
-        history = log.read(before=batch_id + 1).where(F.col("bucket").isin(touched))
-        rebuilt = nest_laps(dedupe_laps(history.select(*LAP_COLUMNS)), setups).withColumn("bucket", key_bucket(buckets))
-        documents.write(rebuilt, batch_id, touched)
-
-    run_available(laps, handle, f"{root}/checkpoints/laps", None)
-    return documents.current().drop("bucket")
+    state = CommittedTables(spark, f"{root}/tables", {"documents": Table(DOCUMENTS, KEY)})
+    # Parsed once per run, not once per micro-batch.
+    setups = materialize(setups.select(*KEY, "car_setup"))
+
+    def changes(batch: DataFrame, number: int) -> dict[str, DataFrame]:
+        cars = batch.select(*KEY).distinct()
+        stored = state.read("documents", number).join(cars, list(KEY), "left_semi")
+        return {"documents": fold_laps(stored, batch).join(setups, list(KEY), "left")}
+
+    run_available(laps.select(*LAP_COLUMNS), state, changes, f"{root}/checkpoints/laps")
+    declared = F.transform("laps", lambda lap: F.struct(*[lap[f].alias(f) for f in LAP_FIELDS]))
+    return state.read("documents").select(*KEY, "car_setup", declared.alias("laps"))

@@ -1,10 +1,8 @@
-"""Standings and session results kept current while result submissions stream in.
+"""Session results and driver standings kept current while submissions stream in.
 
-Both tables are Structured Streaming aggregations: Spark keeps the running sums
-and latest positions in its state store, checkpointed with the source offsets, so
-a restarted stream neither loses nor recounts a submission. Each micro-batch
-emits only the keys it changed (update mode) into a :class:`BatchLog`; the current
-table is the newest emitted row of every key.
+One stream feeds both tables. Each micro-batch is summed up per driver, added to the stored
+rows of just those drivers, and committed to both tables at once, so that results and
+standings always tell of the same submissions.
 """
 
 from __future__ import annotations
@@ -13,58 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.functions import points_for, win_for
-from pitwall.operators.results import submissions
-from pitwall.streaming.state import BatchLog
-
-STANDINGS = T.StructType([
-    T.StructField("season_id", T.LongType()), T.StructField("driver_id", T.LongType()),
-    T.StructField("points", T.IntegerType()), T.StructField("wins", T.IntegerType()),
-])
+from pitwall.functions import points_for
+from pitwall.operators.results import accumulate_standings, submissions
+from pitwall.schemas import SESSION_RESULTS, STANDINGS_DRIVERS
+from pitwall.sources.committed import CommittedTables, Table
+from pitwall.streaming.state import run_available
 
+# ``last_seq`` is the submission that gave the position.
 RESULTS = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("session_id", T.LongType()),
-    T.StructField("driver_id", T.LongType()), T.StructField("constructor_id", T.LongType()),
-    T.StructField("position", T.IntegerType()), T.StructField("points", T.IntegerType()),
-    T.StructField("submissions", T.LongType()),
+    *SESSION_RESULTS.fields, T.StructField("submissions", T.LongType()), T.StructField("last_seq", T.LongType()),
 ])
 
+RESULT_KEY = ("session_id", "driver_id")
 
-def _seasons_of_sessions(sessions: DataFrame, grand_prix: DataFrame) -> DataFrame:
-    gp = grand_prix.where(F.col("season_id").isNotNull()).select(F.col("id").alias("_gp_id"), "season_id")
-    return sessions.select(F.col("id").alias("session_id"), F.col("grand_prix_id").alias("_gp_id")).join(gp, "_gp_id").drop("_gp_id")
-
-
-def standings_updates(requests: DataFrame, sessions: DataFrame, grand_prix: DataFrame) -> DataFrame:
-    """Streaming aggregate of points and wins per (season, driver), every
-    submission counting, resubmissions included."""
-    subs = submissions(requests, sessions).join(_seasons_of_sessions(sessions, grand_prix), "session_id")
-    return subs.groupBy("season_id", "driver_id").agg(
-        F.sum(points_for("position")).cast("int").alias("points"),
-        F.sum(win_for("position")).cast("int").alias("wins"),
-    )
 
-
-def result_updates(requests: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Streaming aggregate of the current result of every (session, driver): the
-    latest position, the first constructor and the first submission's seq as id."""
-    subs = submissions(requests, sessions)
-    return subs.groupBy("session_id", "driver_id").agg(
-        F.min("seq").alias("id"),
-        F.min_by("constructor_id", "seq").alias("constructor_id"),
-        F.max_by("position", "seq").alias("position"),
-        F.count(F.lit(1)).alias("submissions"),
+def merge_results(stored: DataFrame, subs: DataFrame) -> DataFrame:
+    """Results of the drivers in ``subs`` after these submissions: the latest position, the
+    first constructor, and the first submission's seq as id."""
+    fresh = subs.select(*RESULT_KEY, F.col("seq").alias("id"), "constructor_id", "position", F.lit(1).alias("submissions"),
+                        F.col("seq").alias("last_seq"))
+    known = stored.join(subs.select(*RESULT_KEY).distinct(), list(RESULT_KEY), "left_semi")
+    return known.select(*fresh.columns).unionByName(fresh).groupBy(*RESULT_KEY).agg(
+        F.min_by("constructor_id", "id").alias("constructor_id"), F.min("id").alias("id"),
+        F.max_by("position", "last_seq").alias("position"), F.sum("submissions").alias("submissions"), F.max("last_seq").alias("last_seq"),
     ).withColumn("points", points_for("position"))
 
 
-def current_rows(log: BatchLog, key: list[str]) -> DataFrame:
-    """The newest row of every key in an update log."""
-    rows = log.read(with_batch=True)
-    others = [c for c in log.schema.fieldNames() if c not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.col("batch")).alias("_row"))
-    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*log.schema.fieldNames())
-
-
 def run_live_standings(
     spark: SparkSession,
     requests: DataFrame,
@@ -75,18 +47,18 @@ def run_live_standings(
     """Process the submissions available in ``requests`` (a stream) and return the
     current ``(standings, session_results)``. ``root`` holds checkpoints and state;
     running again with the same root continues where the last run stopped."""
-    standings_log = BatchLog(spark, f"{root}/standings", STANDINGS)
-    results_log = BatchLog(spark, f"{root}/session_results", RESULTS)
-    for frame, log, name in (
-        (standings_updates(requests, sessions, grand_prix), standings_log, "standings"),
-        (result_updates(requests, sessions), results_log, "session_results"),
-    ):
-        query = (
-            frame.writeStream.outputMode("update")
-            .foreachBatch(lambda df, batch_id, log=log: log.write(df, batch_id))
-            .option("checkpointLocation", f"{root}/checkpoints/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    return current_rows(standings_log, ["season_id", "driver_id"]), current_rows(results_log, ["session_id", "driver_id"])
+    state = CommittedTables(spark, f"{root}/tables", {
+        "standings": Table(STANDINGS_DRIVERS, ("season_id", "driver_id")), "session_results": Table(RESULTS, RESULT_KEY),
+    })
+
+    def changes(batch: DataFrame, number: int) -> dict[str, DataFrame]:
+        subs = submissions(batch, sessions)
+        drivers = subs.select("driver_id").distinct()
+        stored = state.read("standings", number).join(drivers, "driver_id", "left_semi")
+        return {
+            "standings": accumulate_standings(stored, subs, sessions, grand_prix),
+            "session_results": merge_results(state.read("session_results", number), subs),
+        }
+
+    run_available(requests.where("kind = 'record_result'"), state, changes, f"{root}/checkpoints/standings")
+    return state.read("standings"), state.read("session_results").drop("last_seq")

@@ -1,242 +1,36 @@
-"""Exactly-once table state for ``foreachBatch`` sinks.
+"""Running a stream over what has arrived, one committed micro-batch at a time.
 
-Structured Streaming replays a micro-batch after a failure with the same batch id
-and the same rows. State written by a batch is therefore keyed by its batch id,
-and nothing is ever overwritten: each attempt at a batch writes a fresh
-``batch=<id>/attempt=<uuid>`` folder and then records a commit marker
-``_commits/<id>`` naming that attempt. A batch that already has a marker is not
-written again, readers only see committed attempts, and a batch reads only what
-batches with smaller ids committed. An attempt cut off before its marker is left
-as it is and never read. Restarting from the checkpoint thus neither loses nor
-doubles a call.
-
-Three layouts are used:
-
-* :class:`BatchLog` keeps what each batch added, optionally split into
-  ``bucket=<n>`` folders so readers prune to the keys they need; the whole log is
-  the union of committed attempts.
-* :class:`VersionedTable` keeps a full copy of a small table per batch, for state
-  that is rewritten as a whole (boards); readers take the newest committed copy.
-* :class:`BucketedVersions` keeps, per hash bucket of the key, the copy written by
-  the latest batch that touched the bucket (lap documents).
-
-Folders live under the session's ``spark.checkpoint.dir`` or a path the caller
-gives, which on a cluster must be shared storage.
+Structured Streaming replays a micro-batch after a failure with the same batch id and the
+same rows. The jobs here keep their tables as :class:`~pitwall.sources.committed.CommittedTables`
+with the batch id as commit number, so a batch counts once however often it runs.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _fs(spark, path)
-    return fs.exists(jpath)
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _fs(spark, path)
-    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
-
-
-class Commits:
-    """Commit markers under ``<root>/_commits``: one small text file per batch id,
-    holding the committed attempt and, optionally, the buckets it wrote."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.folder = f"{root.rstrip('/')}/_commits"
-
-    def record(self, batch_id: int, attempt: str, buckets: Iterable[int] = ()) -> None:
-        fs, jpath, jvm = _fs(self.spark, f"{self.folder}/{batch_id}")
-        if self.has(batch_id):
-            return
-        if fs.exists(jpath):  # an empty marker, left by a stop while it was written
-            fs.rename(jpath, jvm.org.apache.hadoop.fs.Path(f"{self.folder}/.{batch_id}-empty-{attempt}"))
-        text = attempt + "\n" + ",".join(str(b) for b in buckets)
-        # Written under another name first: a marker exists only once it is complete.
-        draft = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/.{batch_id}-{attempt}")
-        stream = fs.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
-        if not fs.rename(draft, jpath):
-            raise OSError(f"could not commit batch {batch_id} under {self.folder}")
-
-    def committed(self) -> dict[int, tuple[str, list[int]]]:
-        """Batch id -> (attempt, buckets) for every committed batch."""
-        fs, jpath, jvm = _fs(self.spark, self.folder)
-        if not fs.exists(jpath):
-            return {}
-        out = {}
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if not name.isdigit() or not status.getLen():
-                continue
-            stream = fs.open(status.getPath())
-            try:
-                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                attempt = reader.readLine() or ""
-                buckets_line = reader.readLine() or ""
-            finally:
-                stream.close()
-            out[int(name)] = (attempt, [int(b) for b in buckets_line.split(",") if b])
-        return out
-
-    def has(self, batch_id: int) -> bool:
-        fs, jpath, _ = _fs(self.spark, f"{self.folder}/{batch_id}")
-        return fs.exists(jpath) and fs.getFileStatus(jpath).getLen() > 0
-
-
-def _attempt() -> str:
-    return uuid.uuid4().hex
-
-
-def _empty(spark: SparkSession, schema: T.StructType, names: list[str]) -> DataFrame:
-    extra = [T.StructField("batch", T.LongType(), True)] if "batch" in names and "batch" not in schema.fieldNames() else []
-    return spark.createDataFrame([], T.StructType(list(schema.fields) + extra)).select(*names)
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame
 
-class BatchLog:
-    """Rows added per micro-batch, one committed attempt folder per batch id."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, bucket_column: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.bucket_column = bucket_column
-        self.commits = Commits(spark, self.root)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write what ``batch_id`` added, unless an earlier attempt committed it."""
-        if self.commits.has(batch_id):
-            return
-        attempt = _attempt()
-        writer = rows.select(*self.schema.fieldNames()).write.mode("errorifexists")
-        if self.bucket_column:
-            writer = writer.partitionBy(self.bucket_column)
-        writer.parquet(f"{self.root}/batch={batch_id}/attempt={attempt}")
-        self.commits.record(batch_id, attempt)
-
-    def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
-        """Rows of the committed batches with ids below ``before`` (all if None),
-        with the ``batch`` id as a last column when ``with_batch`` is set.
-
-        One scan over the committed attempt folders; ``bucket`` folders are a
-        partition column, so filters on it skip folders instead of reading them.
-        """
-        names = self.schema.fieldNames() + (["batch"] if with_batch else [])
-        chosen = {b: a for b, (a, _) in self.commits.committed().items() if before is None or b < before}
-        if not chosen:
-            return _empty(self.spark, self.schema, names)
-        fields = [f for f in self.schema.fields if f.name != self.bucket_column]
-        fields += [T.StructField("batch", T.LongType(), True), T.StructField("attempt", T.StringType(), True)]
-        if self.bucket_column:
-            fields.append(self.schema[self.bucket_column])
-        paths = [f"{self.root}/batch={b}/attempt={a}" for b, a in sorted(chosen.items())]
-        df = self.spark.read.schema(T.StructType(fields)).option("basePath", self.root).parquet(*paths)
-        return df.select(*names)
-
-
-class VersionedTable:
-    """A whole table rewritten by every micro-batch; one committed copy per batch."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.commits = Commits(spark, self.root)
-
-    def write(self, table: DataFrame, batch_id: int) -> None:
-        if self.commits.has(batch_id):
-            return
-        attempt = _attempt()
-        table.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            f"{self.root}/batch={batch_id}/attempt={attempt}"
-        )
-        self.commits.record(batch_id, attempt)
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The newest committed copy written by a batch below ``before``; empty if none."""
-        chosen = {b: a for b, (a, _) in self.commits.committed().items() if before is None or b < before}
-        if not chosen:
-            return self.spark.createDataFrame([], self.schema)
-        batch_id = max(chosen)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={batch_id}/attempt={chosen[batch_id]}")
-
-
-class BucketedVersions:
-    """A table split into hash buckets of its key, where a micro-batch rewrites only
-    the buckets it touched; the current table takes each bucket from the latest
-    committed batch that wrote it."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, bucket_column: str = "bucket"):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.bucket_column = bucket_column
-        self.commits = Commits(spark, self.root)
-
-    def write(self, rows: DataFrame, batch_id: int, buckets: Iterable[int]) -> None:
-        """Store ``rows`` as the new content of ``buckets`` (a bucket with no rows
-        becomes empty)."""
-        if self.commits.has(batch_id):
-            return
-        attempt = _attempt()
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").partitionBy(self.bucket_column).parquet(
-            f"{self.root}/batch={batch_id}/attempt={attempt}"
-        )
-        self.commits.record(batch_id, attempt, buckets)
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """Each bucket as the latest committed batch below ``before`` wrote it."""
-        owner: dict[int, tuple[int, str]] = {}
-        for batch_id, (attempt, buckets) in sorted(self.commits.committed().items()):
-            if before is not None and batch_id >= before:
-                continue
-            for b in buckets:
-                owner[b] = (batch_id, attempt)
-        by_folder: dict[tuple[int, str], list[int]] = {}
-        for b, folder in owner.items():
-            by_folder.setdefault(folder, []).append(b)
-        if not by_folder:
-            return self.spark.createDataFrame([], self.schema)
-        # One read per owning batch folder, pruned to the buckets it still owns.
-        parts = []
-        for (batch_id, attempt), buckets in sorted(by_folder.items()):
-            folder = f"{self.root}/batch={batch_id}/attempt={attempt}"
-            part = self.spark.read.schema(self.schema).option("basePath", folder).parquet(folder)
-            parts.append(part.where(part[self.bucket_column].isin(sorted(buckets))))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out.select(*self.schema.fieldNames())
+from pitwall.sources.committed import CommittedTables
 
 
 def run_available(
-    stream: DataFrame,
-    handler: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    name: str | None = None,
+    stream: DataFrame, state: CommittedTables, changes: Callable[[DataFrame, int], dict[str, DataFrame]], checkpoint: str
 ) -> None:
-    """Run ``handler`` on every micro-batch of the data available now, then stop.
+    """Commit the ``changes`` of every micro-batch of the data available now, then stop.
 
-    The checkpoint holds the source offsets; starting again with the same
+    ``changes(batch, number)`` gives the rows that the batch adds to each table of
+    ``state``. The checkpoint holds the source offsets; starting again with the same
     checkpoint continues after the last completed batch.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if state.has(number):
+            return
+        # A batch feeds several tables; it is read from the source once.
+        batch = batch.persist()
+        state.commit(number, changes(batch, number))
+        batch.unpersist()
+
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

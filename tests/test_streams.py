@@ -10,14 +10,17 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import leaderboard, results, sales, telemetry
-from pitwall.sources.tables import conform, read_stream
-from pitwall.streaming.laps import run_ingest_laps
+from pitwall.schemas import STANDINGS_DRIVERS
+from pitwall.sources.committed import CommittedTables, Table
+from pitwall.sources.tables import Catalog, conform, read_stream
+from pitwall.streaming.laps import DOCUMENTS, run_ingest_laps
 from pitwall.streaming.leaderboards import run_live_leaderboard
 from pitwall.streaming.sales import run_live_ticket_sales
-from pitwall.streaming.standings import run_live_standings
+from pitwall.streaming.standings import RESULT_KEY, RESULTS, run_live_standings
 
 from .frames import diff, rows_of_spark
 
@@ -175,7 +178,7 @@ def test_ingest_laps_across_restart(spark):
         "session_id", "driver_id", F.parse_json("s").alias("car_setup"))
 
     def run(stream, root):
-        return run_ingest_laps(spark, stream, setups, root, buckets=4)
+        return run_ingest_laps(spark, stream, setups, root)
 
     got = _run_twice(spark, df, [(1, 3), (3, 5), (5, 7), (7, 9)], "lap_times", run)
     want = telemetry.nest_laps(telemetry.dedupe_laps(df), setups)
@@ -206,25 +209,83 @@ def test_registered_streams_end_as_their_batch_jobs(spark, data_root):
         assert rows_of_spark(_setups_json(jobs.ingest_laps_stream(spark, base))) == rows_of_spark(_setups_json(nested))
 
 
-def test_batch_state_commits_once_and_ignores_cut_off_attempts(spark, tmp_path):
-    from pyspark.sql import types as T
-
-    from pitwall.streaming.state import BatchLog, BucketedVersions
-
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("bucket", T.IntegerType())])
-    root = str(tmp_path / "log")
-    log = BatchLog(spark, root, schema, bucket_column="bucket")
-    log.write(spark.createDataFrame([(1, 0), (2, 1)], schema), 0)
-    log.write(spark.createDataFrame([(9, 0)], schema), 0)  # a replay of batch 0: already committed
-    spark.createDataFrame([(7, 0)], schema).write.partitionBy("bucket").parquet(f"{root}/batch=1/attempt=cut")
-    assert sorted(r.k for r in log.read().collect()) == [1, 2]
-    log.write(spark.createDataFrame([(3, 1)], schema), 1)
-    assert sorted(r.k for r in log.read().collect()) == [1, 2, 3]
-    assert sorted(r.k for r in log.read(before=1).where("bucket = 1").collect()) == [2]
-
-    versions = BucketedVersions(spark, str(tmp_path / "docs"), schema)
-    versions.write(spark.createDataFrame([(1, 0), (2, 1)], schema), 0, [0, 1])
-    versions.write(spark.createDataFrame([(5, 1)], schema), 1, [1])
-    versions.write(spark.createDataFrame([], schema), 2, [0])  # bucket 0 emptied
-    assert sorted(r.k for r in versions.current(before=2).collect()) == [1, 5]
-    assert sorted(r.k for r in versions.current().collect()) == [5]
+class Cut(Exception):
+    """Stands for a lost driver."""
+
+
+@pytest.mark.parametrize("name", ["standings", "leaderboard", "sales", "laps"])
+def test_a_stream_stopped_between_writing_and_committing_continues(spark, sf0001, monkeypatch, name):
+    """The second micro-batch writes its tables but not its marker; the next run repeats it."""
+    c = Catalog(spark, sf0001)
+    key, table = ("id", "lap_times") if name == "laps" else ("seq", "app_requests")
+    cut = c[table].agg(F.median(key)).first()[0]
+    inbox, root = tempfile.mkdtemp(prefix="inbox-") + "/in", tempfile.mkdtemp(prefix="state-")
+
+    def run():
+        stream = _stream(spark, inbox, table)
+        if name == "standings":
+            return run_live_standings(spark, stream, c["race_sessions"], c["grand_prix"], root)
+        if name == "leaderboard":
+            return run_live_leaderboard(spark, stream, root)
+        if name == "sales":
+            return (run_live_ticket_sales(spark, stream, *(c[t] for t in ("tickets", "price_tiers", "users", "ticket_orders", "order_items")), root),)
+        setups = spark.createDataFrame([], "session_id bigint, driver_id bigint, s string").select(
+            "session_id", "driver_id", F.parse_json("s").alias("car_setup"))
+        return (run_ingest_laps(spark, stream, setups, root).drop("car_setup"),)
+
+    c[table].where(F.col(key) <= cut).coalesce(1).write.parquet(inbox)
+    run()
+    c[table].where(F.col(key) > cut).coalesce(1).write.mode("append").parquet(inbox)
+    with monkeypatch.context() as m:
+        m.setattr(CommittedTables, "_marker", lambda self, commit: (_ for _ in ()).throw(Cut()))
+        with pytest.raises(Exception, match="Cut"):
+            run()
+    got = run()
+    if name == "standings":
+        subs = results.submissions(c["app_requests"], c["race_sessions"])
+        want = results.accumulated_standings(subs, c["race_sessions"], c["grand_prix"]), results.upsert_results(subs)
+    elif name == "leaderboard":
+        boards = leaderboard.replay(c["app_requests"])
+        want = boards, leaderboard.top_range(boards, 0, 9)
+    elif name == "sales":
+        want = (sales.sell_tickets(sales.sale_calls(c["app_requests"]), *(c[t] for t in ("tickets", "price_tiers", "users", "ticket_orders", "order_items"))).outcomes,)
+    else:
+        want = (telemetry.nest_laps(telemetry.dedupe_laps(c["lap_times"])).drop("car_setup"),)
+    for left, right in zip(got, want, strict=True):
+        left, right = rows_of_spark(left), rows_of_spark(right, left.columns)
+        assert left and left == right, diff(left, right)
+
+
+def test_results_and_standings_change_together(spark, sf0001):
+    """After every micro-batch, both tables count the same submissions."""
+    c = Catalog(spark, sf0001)
+    inbox, root = tempfile.mkdtemp(prefix="inbox-") + "/in", tempfile.mkdtemp(prefix="state-")
+    calls = results.result_calls(c["app_requests"]).withColumn("_part", F.pmod("session_id", F.lit(3)))
+    for part in range(3):
+        calls.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(inbox)
+    run_live_standings(spark, _stream(spark, inbox, "app_requests"), c["race_sessions"], c["grand_prix"], root)
+    tables = CommittedTables(spark, f"{root}/tables", {
+        "standings": Table(STANDINGS_DRIVERS, ("season_id", "driver_id")), "session_results": Table(RESULTS, RESULT_KEY)})
+    counts = []
+    for number in (1, 2, 3):
+        done = tables.read("session_results", number).select("session_id").distinct()
+        subs = results.submissions(c["app_requests"], c["race_sessions"]).join(done, "session_id", "left_semi")
+        want = results.accumulated_standings(subs, c["race_sessions"], c["grand_prix"])
+        assert rows_of_spark(tables.read("standings", number)) == rows_of_spark(want, STANDINGS_DRIVERS.fieldNames())
+        counts.append(done.count())
+    assert counts == sorted(set(counts))
+
+
+def test_a_small_batch_writes_only_its_keys(spark, tmp_path):
+    laps = [(i, s, d, i, "30.1", "31.0", "29.5", None, T0) for i, (s, d) in enumerate((s, d) for s in range(5) for d in range(4))]
+    schema = ("id bigint, session_id bigint, driver_id bigint, lap_number int, sector_1 string, sector_2 string, "
+              "sector_3 string, tyre_compound string, recorded_at timestamp")
+    inbox, root = str(tmp_path / "in"), str(tmp_path / "state")
+    setups = spark.createDataFrame([], "session_id bigint, driver_id bigint, s string").select(
+        "session_id", "driver_id", F.parse_json("s").alias("car_setup"))
+    for rows in (laps, [(99, 3, 2, 7, "30.2", "31.0", "29.5", None, T0)]):
+        conform(spark.createDataFrame(rows, schema), "lap_times").coalesce(1).write.mode("append").parquet(inbox)
+        run_ingest_laps(spark, _stream(spark, inbox, "lap_times"), setups, root)
+    state = CommittedTables(spark, f"{root}/tables", {"documents": Table(DOCUMENTS, telemetry.KEY)})
+    assert [(d.session_id, d.driver_id, len(d.laps)) for d in state.added("documents", 1).collect()] == [(3, 2, 2)]
+    assert state.read("documents").count() == 20

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import types as T
 
 from pitwall.sources.tables import conform, read_stream, read_table
-from pitwall.streaming.state import BatchLog
 
 AT = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -65,11 +64,3 @@ def test_text_files_match_columns_by_name_and_fail_on_bad_values(spark, tmp_path
         with pytest.raises(Exception):
             read_table(spark, str(tmp_path / f"bad.{kind}"), "seasons", kind).collect()
 
-
-def test_an_empty_commit_marker_is_no_commit(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), T.StructType([T.StructField("x", T.LongType())]))
-    log.write(spark.range(2).withColumnRenamed("id", "x"), 0)
-    (tmp_path / "_commits" / "1").touch()
-    assert log.read().count() == 2
-    log.write(spark.range(3).withColumnRenamed("id", "x"), 1)
-    assert log.read().count() == 5
