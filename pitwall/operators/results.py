@@ -8,12 +8,17 @@ standings count each final result once.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import points_for, win_for
 from pitwall.operators.numbering import assign_ids
 
+# Sorts after every session that has a time.
+LAST_INSTANT = datetime(9999, 12, 31, tzinfo=timezone.utc)
+
 SUBMISSION_COLUMNS = ("seq", "session_id", "driver_id", "constructor_id", "position")
 
 
@@ -151,3 +156,30 @@ def season_top(standings: DataFrame, k: int = 3) -> DataFrame:
         .where(F.col("position") <= k)
         .select("season_id", F.col("position").cast("int"), "driver_id", "points")
     )
+
+
+def championship_progress(results: DataFrame, sessions: DataFrame, grand_prix: DataFrame) -> DataFrame:
+    """For each final result: the driver's points and wins in the season so far, and who led
+    the season after that session.
+
+    A season's sessions follow each other by time (NULL last), then id. All drivers with a
+    result so far can lead, also those who missed the session. Of equal points, the greater
+    driver id as text leads, as on leaderboards.
+    """
+    when = sessions.select(F.col("id").alias("session_id"), F.coalesce("session_datetime", F.lit(LAST_INSTANT)).alias("_at"))
+    rows = with_season(results, sessions, grand_prix).where("season_id is not null").join(when, "session_id")
+    rows = rows.withColumn("_turn", F.struct("_at", "session_id"))
+    so_far = Window.partitionBy("season_id", "driver_id").orderBy("_turn")
+    totals = rows.select(
+        "session_id", "driver_id", "season_id", "_turn",
+        F.sum("points").over(so_far).cast("int").alias("points"), F.sum(win_for("position")).over(so_far).cast("int").alias("wins"),
+    )
+    # Points never fall, so the best total ever reached in a season is its leader's current
+    # one. Each session first gives its best, so one row per session enters the last window.
+    best = totals.groupBy("season_id", "_turn").agg(F.max(F.struct("points", F.col("driver_id").cast("string").alias("name"))).alias("_best"))
+    ahead = F.max("_best").over(Window.partitionBy("season_id").orderBy("_turn"))
+    leaders = best.select("season_id", "_turn", ahead.alias("_lead"))
+    return totals.join(leaders, ["season_id", "_turn"]).select(
+        "session_id", "driver_id", "season_id", "points", "wins",
+        F.col("_lead.name").cast("bigint").alias("leader_id"), F.col("_lead.points").alias("leader_points"),
+    )

@@ -8,6 +8,8 @@ VARIANT values cannot be grouped on, so setups are attached after aggregating.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,14 +69,30 @@ def setup_fields(docs: DataFrame) -> DataFrame:
     return exploded.select("seq", "field", F.to_json(F.col("_v")).alias("value"), value_type.alias("value_type"))
 
 
-def setup_values(docs: DataFrame, paths: dict[str, tuple[str, str]]) -> DataFrame:
-    """Typed values read out of ``car_setup``: ``seq`` plus one column per entry of
-    ``paths`` (name -> (JSON path, SQL type)), e.g. ``{"front_psi":
-    ("$.tyre_pressure.front", "double")}``. A missing path or a value that does not
-    convert gives NULL, so documents with other setups still load."""
-    return docs.select(
-        "seq", *[F.try_variant_get(F.col("car_setup"), path, sql_type).alias(name) for name, (path, sql_type) in paths.items()]
-    )
+# Known fields of a car setup: where each lies, and the JSON type it must have.
+SETUP_FIELDS = {
+    "wing": ("$.wing", "double"), "engine": ("$.engine", "string"), "brake_bias": ("$.brake_bias", "double"),
+    "ballast_kg": ("$.ballast_kg", "double"), "pressure_fl": ("$.tyre_pressure.fl", "double"),
+    "pressure_fr": ("$.tyre_pressure.fr", "double"), "notes": ("$.notes", "string"),
+}
+
+# How Spark names the types of JSON numbers; big ones are decimals or doubles.
+_NUMBER = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+
+
+def setup_values(docs: DataFrame, fields: dict[str, tuple[str, str]] = SETUP_FIELDS) -> DataFrame:
+    """Typed values out of ``car_setup``: ``seq``, the document's key if it has one, and one
+    column per entry of ``fields``, name -> (JSON path, SQL type: ``string`` or a number).
+
+    Only a JSON number is read as a number and only a JSON string as text. A field that is
+    absent, null or of another type gives NULL, so no setup makes the read fail.
+    """
+    def value(path: str, kind: str) -> F.Column:
+        found = F.try_variant_get(F.col("car_setup"), path, "variant")
+        fits = F.schema_of_variant(found).rlike("^STRING$" if kind == "string" else _NUMBER)
+        return F.when(fits, F.try_variant_get(found, "$", kind))
+
+    return docs.select("seq", *[c for c in KEY if c in docs.columns], *[value(path, kind).alias(name) for name, (path, kind) in fields.items()])
 
 
 def flatten_laps(docs: DataFrame) -> DataFrame:
@@ -111,6 +129,44 @@ def pace_series(laps: DataFrame) -> DataFrame:
     return laps.select("id", *KEY, "lap_number", lap_time().alias("lap_time"))
 
 
+def tyre_stints(laps: DataFrame) -> DataFrame:
+    """Runs of laps on one tyre, numbered from 1 per session and driver.
+
+    ``laps`` holds each lap once. Laps without a tyre are left out; case and outer spaces of
+    the name don't matter. Laps follow each other by lap number, then id; a missing number
+    does not end a stint. ``median_lap`` is the exact median of the complete laps, in seconds.
+    """
+    # Upper-cased by Unicode rules, as Spark does for text in its default collation.
+    tyre = F.upper(F.trim("tyre_compound"))
+    order = Window.partitionBy(*KEY).orderBy("lap_number", "id")
+    before = F.lag("tyre").over(order)
+    runs = laps.where(F.col("tyre_compound").isNotNull()).select(*KEY, "lap_number", "id", tyre.alias("tyre"), lap_time().alias("_t"))
+    runs = runs.withColumn("_new", (before.isNull() | (before != F.col("tyre"))).cast("int"))
+    runs = runs.withColumn("stint", F.sum("_new").over(order).cast("int"))
+    return runs.groupBy(*KEY, "stint", "tyre").agg(
+        F.min("lap_number").alias("first_lap"), F.max("lap_number").alias("last_lap"), F.count(F.lit(1)).alias("laps"),
+        F.median("_t").cast("double").alias("median_lap"),
+    )
+
+
+def race_trace(laps: DataFrame) -> DataFrame:
+    """The running order lap by lap: each driver's ``position``, the seconds to the first
+    (``gap``) and the places ``gained`` since the driver's previous lap.
+
+    Of several rows of a lap the one with the lowest id counts. Drivers are in the order in
+    which they finished the lap. The previous lap may lie several numbers back; the first has
+    none, and ``gained`` is NULL.
+    """
+    once = laps.groupBy(*KEY, "lap_number").agg(F.min_by("recorded_at", "id").alias("_at"))
+    order = Window.partitionBy("session_id", "lap_number").orderBy("_at", "driver_id")
+    first = F.first("_at").over(order)
+    micros = F.unix_micros("_at") - F.unix_micros(first)
+    placed = once.select(*KEY, "lap_number", F.row_number().over(order).alias("position"),
+                         (micros.cast("decimal(18,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)").alias("gap"))
+    before = F.lag("position").over(Window.partitionBy(*KEY).orderBy("lap_number"))
+    return placed.withColumn("gained", (before - F.col("position")).cast("int"))
+
+
 def purge_sessions(laps: DataFrame, docs: DataFrame, session_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove all telemetry of the given sessions (column ``id``) in both shapes."""
     ids = session_ids.select(F.col("id").alias("session_id")).distinct()
@@ -129,6 +185,21 @@ def dedupe_laps(laps: DataFrame) -> DataFrame:
     return laps.groupBy(*others).agg(F.min("id").alias("id")).select(*LAP_COLUMNS)
 
 
+def new_laps(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Laps of ``delivery`` that ``stored`` lacks: rows equal in all columns but id, NULLs
+    included, are the same lap, and the lowest id of a lap delivered twice counts.
+
+    Only stored laps recorded within the delivery's time span are compared; that span is
+    read first, so that files of other times are skipped.
+    """
+    first, last = delivery.agg(F.min("recorded_at"), F.max("recorded_at")).first()
+    at = F.col("recorded_at")
+    near = stored.where(at.isNull() | at.between(F.lit(first), F.lit(last))) if first else stored.where(at.isNull())
+    near = near.select(*[F.col(c).alias(f"_{c}") for c in LAP_COLUMNS])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LAP_COLUMNS if c != "id"]
+    return dedupe_laps(delivery).join(near, same, "left_anti")
+
+
 def fastest_laps(laps: DataFrame) -> DataFrame:
     """Per (session, driver): fastest complete lap, number of complete laps, and the
     driver's position in the session by that lap (ties by driver id).

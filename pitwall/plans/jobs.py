@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.config import materialize, scratch_path
 from pitwall.functions import at_instant
 from pitwall.operators import changes, integrity, leaderboard, reports, results, sales, search, telemetry
+from pitwall.operators.acceptance import LOAD_ORDER, accept_tables
 from pitwall.operators.numbering import assign_ids, max_id
 from pitwall.operators.requests import apply_request_log as apply_log
 from pitwall.operators.requests import unit_outcomes as units_of
@@ -29,6 +30,13 @@ RUN_AT = datetime(2027, 1, 1, tzinfo=timezone.utc)
 # Standings recorded before this instant form the existing table; later calls are the new batch.
 STANDINGS_CUTOFF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
+# A new delivery of laps overlaps the laps that are stored already.
+LAPS_STORED_UNTIL = datetime(2026, 5, 1, tzinfo=timezone.utc)
+LAPS_DELIVERED_FROM = datetime(2026, 1, 1, tzinfo=timezone.utc)
+
+# Files that a stream takes into one micro-batch at most.
+STREAM_FILES = 256
+
 # Search terms of the track-name search.
 TRACK_SEARCH_TERMS = ("ring", "CIRCUIT", "street circuit", "ø")
 
@@ -57,6 +65,16 @@ def load_tables(spark: SparkSession, base: str) -> DataFrame:
     return table_counts({name: c[name] for name in TABLE_NAMES})
 
 
+def load_valid_rows_run(spark: SparkSession, base: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    c = _cat(spark, base)
+    return accept_tables({name: c[name] for name in LOAD_ORDER})
+
+
+def load_valid_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that a database with the tables' unique columns and references would reject."""
+    return load_valid_rows_run(spark, base)[1]
+
+
 def load_telemetry_documents(spark: SparkSession, base: str) -> DataFrame:
     """Typed nested telemetry documents that fit the document schema."""
     return _docs(_cat(spark, base))
@@ -268,6 +286,12 @@ def rebuild_standings(spark: SparkSession, base: str) -> DataFrame:
     return results.rebuild_standings(_final_results(c), c["race_sessions"], c["grand_prix"])
 
 
+def championship_progress(spark: SparkSession, base: str) -> DataFrame:
+    """Points, wins and the leader of each season after every session."""
+    c = _cat(spark, base)
+    return results.championship_progress(_final_results(c), c["race_sessions"], c["grand_prix"])
+
+
 def team_standings(spark: SparkSession, base: str) -> DataFrame:
     """Constructor standings per season from final results."""
     c = _cat(spark, base)
@@ -353,6 +377,21 @@ def lap_history_by_session(spark: SparkSession, base: str) -> DataFrame:
     return laps.select(*c["lap_times"].columns, total.cast("decimal(8,3)").alias("lap_time"))
 
 
+def typed_setups(spark: SparkSession, base: str) -> DataFrame:
+    """The known fields of every accepted document's car setup as typed columns."""
+    return telemetry.setup_values(_docs(_cat(spark, base)))
+
+
+def tyre_stints(spark: SparkSession, base: str) -> DataFrame:
+    """Every driver's runs of laps on one tyre, with their length and median lap."""
+    return telemetry.tyre_stints(telemetry.dedupe_laps(_cat(spark, base)["lap_times"]))
+
+
+def race_trace(spark: SparkSession, base: str) -> DataFrame:
+    """Position, gap to the first and places gained, lap by lap."""
+    return telemetry.race_trace(_cat(spark, base)["lap_times"])
+
+
 def find_documents(spark: SparkSession, base: str) -> DataFrame:
     """First loaded telemetry document of every requested key."""
     c = _cat(spark, base)
@@ -421,6 +460,15 @@ def backfill_laps_from_documents(spark: SparkSession, base: str) -> DataFrame:
     return telemetry.backfill_laps(c["lap_times"], docs, above=max_id(c["lap_times"]))
 
 
+def append_lap_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """The laps stored before :data:`LAPS_STORED_UNTIL` with those that the delivery since
+    :data:`LAPS_DELIVERED_FROM` adds."""
+    laps = _cat(spark, base)["lap_times"]
+    at = F.col("recorded_at")
+    stored, delivery = laps.where(at < at_instant(LAPS_STORED_UNTIL)), laps.where(at >= at_instant(LAPS_DELIVERED_FROM))
+    return stored.unionByName(telemetry.new_laps(stored, delivery))
+
+
 def write_clustered_laps(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """The flat laps rewritten clustered by key; returns the written table."""
     out = path or scratch_path(spark, "clustered-laps")
@@ -585,7 +633,7 @@ def live_standings(spark: SparkSession, base: str, root: str | None = None) -> D
 def live_standings_run(spark: SparkSession, c: Catalog, root: str):
     from pitwall.streaming.standings import run_live_standings
 
-    return run_live_standings(spark, c.stream("app_requests"), c["race_sessions"], c["grand_prix"], root)
+    return run_live_standings(spark, c.stream("app_requests", STREAM_FILES), c["race_sessions"], c["grand_prix"], root)
 
 
 def live_leaderboard(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -593,7 +641,7 @@ def live_leaderboard(spark: SparkSession, base: str, root: str | None = None) ->
     from pitwall.streaming.leaderboards import run_live_leaderboard
 
     c = _cat(spark, base)
-    _, top = run_live_leaderboard(spark, c.stream("app_requests"), root or scratch_path(spark, "live-leaderboard"))
+    _, top = run_live_leaderboard(spark, c.stream("app_requests", STREAM_FILES), root or scratch_path(spark, "live-leaderboard"))
     return top
 
 
@@ -603,7 +651,7 @@ def live_ticket_sales(spark: SparkSession, base: str, root: str | None = None) -
 
     c = _cat(spark, base)
     return run_live_ticket_sales(
-        spark, c.stream("app_requests"), c["tickets"], c["price_tiers"], c["users"], c["ticket_orders"],
+        spark, c.stream("app_requests", STREAM_FILES), c["tickets"], c["price_tiers"], c["users"], c["ticket_orders"],
         c["order_items"], root or scratch_path(spark, "live-ticket-sales"), RUN_AT,
     )
 
@@ -614,5 +662,5 @@ def ingest_laps_stream(spark: SparkSession, base: str, root: str | None = None)
 
     c = _cat(spark, base)
     return run_ingest_laps(
-        spark, c.stream("lap_times"), telemetry.first_setups(_docs(c)), root or scratch_path(spark, "ingest-laps")
+        spark, c.stream("lap_times", STREAM_FILES), telemetry.first_setups(_docs(c)), root or scratch_path(spark, "ingest-laps")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.config import scratch_path
 from pitwall.operators import integrity, results, telemetry
 from pitwall.plans import jobs
+from pitwall.sources.audit_log import AuditLog
 from pitwall.sources.documents import load_documents
 from pitwall.sources.tables import TABLE_NAMES
 
@@ -88,10 +89,9 @@ def _soft_delete(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {"users": users, "audit_log": audit}
 
 
-def _backfill(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    c = jobs._cat(spark, base)
-    added = jobs.backfill_laps_from_documents(spark, base)
-    return {"added_laps": added, "lap_times": c["lap_times"].unionByName(added)}
+def _valid_rows(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    accepted, rejected = jobs.load_valid_rows_run(spark, base)
+    return {"rejected_rows": rejected, **accepted}
 
 
 def _dedupe(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -123,7 +123,8 @@ OUTPUTS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "load_telemetry_documents": _documents,
     "purge_sessions": _purge,
     "soft_delete_users": _soft_delete,
-    "backfill_laps_from_documents": _backfill,
+    "load_valid_rows": _valid_rows,
+    "backfill_laps_from_documents": lambda spark, base: {"added_laps": jobs.backfill_laps_from_documents(spark, base)},
     "dedupe_laps": _dedupe,
     "invalid_requests": _requests,
     "upsert_results": lambda spark, base: {"session_results": jobs.upsert_results(spark, base)},
@@ -141,11 +142,18 @@ def job_outputs(spark: SparkSession, job: str, base: str) -> dict[str, DataFrame
     return {job: getattr(jobs, job)(spark, base)}
 
 
-def write_outputs(spark: SparkSession, job: str, base: str, out: str) -> list[str]:
-    """Write the tables of ``job`` under ``out/<table>``; returns the table names."""
+def write_outputs(spark: SparkSession, job: str, base: str, out: str, audit_log: str | None = None) -> list[str]:
+    """Write the tables of ``job`` under ``out/<table>``; returns the table names.
+
+    With ``audit_log``, the job's changes are appended to the lasting log stored there, and
+    not written apart.
+    """
     tables = job_outputs(spark, job, base)
+    changes = tables.pop("audit_log", None) if audit_log else None
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{name}")
+    if changes is not None:
+        AuditLog(spark, audit_log).append(changes)
     return list(tables)
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import scratch_path
+from pitwall.functions import at_instant
+from pitwall.operators.telemetry import new_laps
+from pitwall.plans import jobs
 from pitwall.plans.outputs import write_outputs, written
 from pitwall.schemas import SCHEMAS
-from pitwall.sources.tables import read_table, table_counts
+from pitwall.sources.audit_log import AuditLog
+from pitwall.sources.tables import Catalog, append_rows, read_table, table_counts
 
 
 def sell_tickets(spark: SparkSession, base: str) -> DataFrame:
@@ -68,9 +72,49 @@ def purge_sessions(spark: SparkSession, base: str) -> DataFrame:
     return written(spark, "purge_sessions", base, "lap_times")
 
 
-def backfill_laps_from_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Add laps that only documents hold; returns the added laps."""
-    return written(spark, "backfill_laps_from_documents", base, "added_laps")
+def _stored_laps(spark: SparkSession, laps: DataFrame) -> str:
+    """A stored table of ``laps`` that jobs can append to."""
+    path = scratch_path(spark, "stored-laps")
+    laps.write.parquet(path)
+    return path
+
+
+def backfill_laps_from_documents(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Append the laps that only documents hold to the stored laps at ``path`` (by default a
+    new copy of the table); returns the added laps."""
+    added = written(spark, "backfill_laps_from_documents", base, "added_laps")
+    append_rows(added, path or _stored_laps(spark, Catalog(spark, base)["lap_times"]), "lap_times")
+    return added
+
+
+def append_lap_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Append a delivery of the timing feed to stored laps, without those already stored;
+    returns all stored laps."""
+    laps, at = Catalog(spark, base)["lap_times"], F.col("recorded_at")
+    path = _stored_laps(spark, laps.where(at < at_instant(jobs.LAPS_STORED_UNTIL)))
+    append_laps(spark, path, laps.where(at >= at_instant(jobs.LAPS_DELIVERED_FROM)))
+    return read_table(spark, path, "lap_times")
+
+
+def append_laps(spark: SparkSession, path: str, delivery: DataFrame) -> None:
+    """Append the laps of ``delivery`` that the stored table at ``path`` lacks, as new files.
+    The same delivery again adds nothing, so a run that was cut off can be repeated."""
+    append_rows(new_laps(read_table(spark, path, "lap_times"), delivery), path, "lap_times")
+
+
+def keep_audit_log(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Run two jobs, a fresh sales run and the soft deletion of users, that append their
+    changes to one audit log; returns the log."""
+    path = path or scratch_path(spark, "audit-log")
+    for job in ("fresh_sales_run", "soft_delete_users"):
+        write_outputs(spark, job, base, scratch_path(spark, job), audit_log=path)
+    return AuditLog(spark, path).read()
+
+
+def load_valid_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Load every table under its unique columns and references: accepted rows are written
+    by table, rejected ones apart; returns the rejected rows with their reasons."""
+    return written(spark, "load_valid_rows", base, "rejected_rows")
 
 
 def invalid_requests(spark: SparkSession, base: str) -> DataFrame:
