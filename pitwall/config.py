@@ -58,15 +58,55 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/pitwall/{name}-{uuid.uuid4().hex}"
 
 
+# Removes the shuffle files of a query when it ends; while it runs, they still serve retries.
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and continue from it.
 
     Used where a plan would otherwise grow with every iteration, where one result
     feeds several branches, or where a result depends on run-time partitioning that
     must be the same for every reader. The written copy cuts the lineage, survives
-    lost executors, and gives adaptive execution real sizes for the next joins.
+    lost executors, and gives adaptive execution real sizes for the next joins. The
+    shuffle files behind it are not needed any more and are removed.
     """
+    return _write(df, scratch_path(df.sparkSession, "stage"))
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = scratch_path(spark, "stage")
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one computation, deleted when its result is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """:func:`materialize` ``df`` until the computation ends."""
+        self._paths.append(scratch_path(self._spark, "stage"))
+        return _write(df, self._paths[-1])
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """Write the result, which stays, and delete the tables it was made from."""
+        done = materialize(df)
+        self.clear()
+        return done
+
+    def clear(self, keep: int = 0) -> None:
+        """Delete all tables but the ``keep`` last ones."""
+        old = self._paths[: len(self._paths) - keep]
+        self._paths = self._paths[len(old):]
+        for path in old:
+            jpath = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
