@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.config import materialize
+from pitwall.config import Scratch
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -45,13 +45,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo")), F.sum(F.col("lo") % 1000003)).first())
 
-    current = materialize(_downward(edges))
+    tables = Scratch(edges.sparkSession)
+    current = tables.write(_downward(edges))
     seen = state(current)
     while seen[0]:
-        current = materialize(_small_star(_large_star(current)))
+        current = tables.write(_small_star(_large_star(current)))
+        tables.clear(keep=1)
         now = state(current)
         if now == seen:
             break
         seen = now
     roots = current.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
-    return current.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)
+    return tables.result(current.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots))

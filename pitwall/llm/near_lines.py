@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.config import materialize
+from pitwall.config import Scratch
 
 # Words in a token, unless the line has fewer.
 WIDTH = 5
@@ -79,6 +79,7 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     document, so both keep the same lines. ``docs`` must not have columns of the names
     ``n_lines`` and ``n_removed``.
     """
+    tables = Scratch(docs.sparkSession)
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     texts = docs.select(key.alias("_doc"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     lines = _numbered_lines(texts.where("_text is not null")).withColumn("_tokens", line_tokens(F.col("_line")))
@@ -95,14 +96,14 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     ranked = F.transform("_tokens", lambda t: F.shiftleft(F.get(rarity, _bucket(t)), 52).bitwiseOR(F.shiftrightunsigned(t, 12)))
     n = F.size("_sorted")
     prefix = F.slice("_sorted", 1, F.greatest(F.lit(0), n - F.ceil(n * per_cent / 100).cast("int") + 1))
-    placed = materialize(
+    placed = tables.write(
         lines.select("_doc", "_id", "_at", F.sort_array(ranked).alias("_sorted"))
         .select("_doc", "_id", "_at", n.alias("n"), F.xxhash64("_sorted").alias("_sig"), prefix.alias("prefix"))
         .withColumn("line", F.monotonically_increasing_id())
     ).where("n > 0")
     # Equal token sets are one line, named by the first place it occurs.
     first = F.min(F.struct("_id", "_doc", "_at", "line", "n")).alias("first")
-    places = materialize(placed.groupBy("_sig").agg(first, F.count(F.lit(1)).alias("copies")).select("_sig", "first.line", "first.n", "first", "copies"))
+    places = tables.write(placed.groupBy("_sig").agg(first, F.count(F.lit(1)).alias("copies")).select("_sig", "first.line", "first.n", "first", "copies"))
 
     # Similar lines share a token whose place leaves enough tokens behind it in both. For the
     # shorter of the two, that place is among fewer tokens than the prefix holds: it leads.
@@ -112,7 +113,7 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     heads = index.groupBy("token").agg(F.min("line").alias("head"), F.max("line").alias("other"), F.max("leads").alias("led"))
     # Only tokens that several different lines share remain.
     shared = index.join(heads.where("head < other and led").select("token", "head"), "token")
-    shared = materialize(shared.join(places.select("line", "first"), "line"))
+    shared = tables.write(shared.join(places.select("line", "first"), "line"))
 
     x, y = shared.alias("x"), shared.where("leads").alias("y")
     longer = F.expr("x.n > y.n or (x.n = y.n and x.line > y.line)") & (F.col("y.n") * 100 >= F.col("x.n") * per_cent)
@@ -120,7 +121,7 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     enough = follow * (100 + per_cent) >= F.expr("x.n + y.n") * per_cent
     later, earlier = (F.expr(f"if(x.first {sign} y.first, x.line, y.line)") for sign in "><")
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & longer & enough).groupBy(later.alias("later"), earlier.alias("earlier"))
-    pairs = materialize(pairs.agg(F.max(F.expr("x.line = x.head or y.line = x.head")).alias("to_head")))
+    pairs = tables.write(pairs.agg(F.max(F.expr("x.line = x.head or y.line = x.head")).alias("to_head")))
     stars = pairs.where("to_head")
 
     # Token sets of lines that can match at all, from the first place each occurs.
@@ -130,25 +131,28 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     )
     wanted = texts.join(where, "_doc").select(F.split("_text", "\n").alias("_lines"), F.explode("_wanted").alias("w"))
     sets = wanted.select("w.line", F.get("_lines", F.col("w._at")).alias("_line"))
-    sets = materialize(sets.select("line", line_tokens(F.col("_line")).alias("tokens")).dropDuplicates(["line"]))
+    sets = tables.write(sets.select("line", line_tokens(F.col("_line")).alias("tokens")).dropDuplicates(["line"]))
 
-    matched = materialize(_verified(stars, sets, per_cent))
+    matched = tables.write(_verified(stars, sets, per_cent))
     left = pairs.where("not to_head").join(matched.select(F.col("line").alias("later")), "later", "left_anti")
     matched = matched.union(_verified(left, sets, per_cent)).withColumn("matched", F.lit(True))
     settled = places.join(matched, "line", "left").where("matched or copies > 1")
     settled = settled.select("_sig", "matched", F.col("first._doc").alias("first_doc"), F.col("first._at").alias("first_at"))
 
-    gone = (
+    gone = tables.result(
         placed.select("_doc", "_at", "_sig").join(settled, "_sig")
         .where("matched or _doc <> first_doc or _at <> first_at")
         .groupBy("_doc").agg(F.sort_array(F.collect_set("_at")).alias("_gone"))
     )
-    return _without(docs.withColumn("_doc", key).join(gone, "_doc", "left"), text_col).drop("_doc", "_gone")
+    return _without(docs, key, gone, text_col)
 
 
-def _without(docs: DataFrame, text_col: str) -> DataFrame:
-    """Texts without the lines numbered in ``_gone``."""
-    lines = F.split(F.col(text_col), "\n")
+def _without(docs: DataFrame, key: Column, gone: DataFrame, text_col: str) -> DataFrame:
+    """Texts without the lines that ``gone`` (_doc, _gone) numbers for their key."""
+    # Columns of docs are kept apart, whatever their names.
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("_row"), key.alias("_doc")).join(gone, "_doc", "left")
+    text = F.col("_row")[text_col]
+    lines = F.split(text, "\n")
     gap = F.transform(
         "_gone",
         lambda at, i: F.concat(
@@ -159,10 +163,9 @@ def _without(docs: DataFrame, text_col: str) -> DataFrame:
     kept = F.get(
         F.transform(F.array(flags), lambda f: F.filter(lines, lambda _, i: ~F.coalesce(F.get(f, i), F.lit(False)))), F.lit(0)
     )
-    return docs.withColumns(
-        {
-            "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
-            "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
-            text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")),
-        }
+    left = F.when(F.col("_gone").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    return rows.select(
+        *[(left if c == text_col else F.col("_row")[c]).alias(c) for c in docs.columns],
+        F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"),
     )

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.config import materialize
+from pitwall.config import Scratch
 from pitwall.llm.graph import connected_components
 from pitwall.llm.shingles import mix, shingle_sets
 
@@ -209,9 +209,9 @@ def near_duplicates(
     id take part in links but never name a component that has another id. An empty table
     gives an empty result. Other columns are ignored.
     """
-    spark = docs.sparkSession
+    tables = Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    measured = materialize(
+    measured = tables.write(
         texts.mapInArrow(_measure(width), "id long, n_shingles long, node long, counts array<long>")
     )
     rows = measured.where("counts is null").drop("counts")
@@ -223,7 +223,7 @@ def near_duplicates(
     prefixes = texts.mapInArrow(_prefixes(width, per_cent, frequency), "token long, node long, n long")
     first = prefixes.groupBy("token").agg(F.min("node").alias("family"), F.max("node").alias("other"))
     first = first.where("family < other").drop("other")
-    shared = materialize(prefixes.join(first, "token").select("token", "node", "n", "family").distinct())
+    shared = tables.write(prefixes.join(first, "token").select("token", "node", "n", "family").distinct())
 
     # The family of a document: the first holder of most of its shared shingles, or
     # itself if it shares too few with any.
@@ -232,7 +232,7 @@ def near_duplicates(
     enough = F.col("best.votes") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * per_cent / 100))
     family = votes.select("node", "n", F.when(enough, F.col("best.family")).otherwise(F.col("node")).alias("family"))
     parts = family.groupBy("family").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
-    member = materialize(
+    member = tables.write(
         family.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
         .select("node", "n", "family", F.xxhash64("family", "part").alias("grp"))
     )
@@ -241,7 +241,7 @@ def near_duplicates(
     matrix = matrix.join(sizes, "grp")
     other = matrix.select("token", *[F.col(c).alias(f"{c}_2") for c in ("grp", "least", "most")])
     needed = F.least(F.lit(SHARED), F.ceil(F.least("least", "least_2") * per_cent / 100))
-    pairs = materialize(
+    pairs = tables.write(
         matrix.join(other, "token")
         .where("grp < grp_2")
         .where((F.col("most") * 100 >= F.col("least_2") * per_cent) & (F.col("most_2") * 100 >= F.col("least") * per_cent))
@@ -262,10 +262,10 @@ def near_duplicates(
     source = member.join(compared, "grp", "left_semi").join(rows.groupBy("node").agg(F.min("id").alias("source_id")), "node")
     wanted = texts.join(source, F.col("id").eqNullSafe(F.col("source_id"))).select("grp", "node", "text")
     sets = wanted.mapInArrow(_sets(width), "grp long, node long, shingles binary")
-    groups = materialize(sets.groupBy("grp").agg(F.collect_list(F.struct("node", "shingles")).alias("sets")))
+    groups = tables.write(sets.groupBy("grp").agg(F.collect_list(F.struct("node", "shingles")).alias("sets")))
 
     alone = groups.where(F.size("sets") > 1).select(F.col("sets").alias("left_sets"), F.lit(None).cast(groups.schema["sets"].dataType).alias("right_sets"))
-    links = materialize(alone.mapInArrow(_open(per_cent), "a long, b long").union(_compare(stars, groups, per_cent)))
+    links = tables.write(alone.mapInArrow(_open(per_cent), "a long, b long").union(_compare(stars, groups, per_cent)))
     found = connected_components(links)
 
     # Then the other pairs of groups, unless all their members are connected already.
@@ -281,10 +281,10 @@ def near_duplicates(
     links = links.union(_compare(rest, groups, per_cent))
     found = connected_components(links)
 
-    placed = materialize(
+    placed = tables.write(
         rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     )
     least = placed.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
-    return placed.join(least, "component", "left").select(
+    return tables.result(placed.join(least, "component", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
-    )
+    ))
