@@ -19,10 +19,18 @@ from pitwall.llm.queries import tokenizer_path
 from pitwall.llm.toxicity import fit_toxicity, score_toxicity
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model learned from the folder's labels does not call toxic."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, model, out="_score").where("_score < 0.5").drop("_score")
+    score = _unused(docs, "score")
+    return score_toxicity(docs, model, out=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,27 +40,28 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return cleaned.withColumn("n_chars", changed.cast("long")).select(*docs.columns)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
+def _numbered(docs: DataFrame, row: str) -> DataFrame:
     """``docs`` with a written number of its own for every row: ids may repeat or be null."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that of the smallest id, of every group of near duplicates, and every
     document in no group."""
-    rows = _numbered(docs)
-    groups = near_duplicates(rows, width=5, per_cent=80, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
-    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.groupBy("component_id").agg(least.alias("kept")).select("kept._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    row = _unused(docs, "row")
+    rows = _numbered(docs, row)
+    groups = near_duplicates(rows, width=5, per_cent=80, id_col=row).join(rows.select(row, "doc_id"), row)
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row).alias("kept")))
+    kept = groups.groupBy("component_id").agg(least.alias("least")).select(F.col("least.kept").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as a mix of sources in the ratio 1 : 2 : 3 takes them."""
-    rows = _numbered(docs)
-    copies = mix_sources(rows, carry=["_row"]).where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies"))
-    mixed = rows.join(copies, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-    return mixed.select(*docs.columns)
+    row = _unused(docs, "row")
+    rows, copies = _numbered(docs, row), _unused(docs, "times")
+    taken = mix_sources(rows, carry=[row]).where("copies > 0").select(row, F.col("copies").cast("int").alias(copies))
+    return rows.join(taken, row).select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col(copies))).alias(copies)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
