@@ -36,7 +36,7 @@ def exact_copies(
     equal texts the row with the largest id is kept; of repeated rows with that id, one.
     Null ids sort below all others.
 
-    Rows are first grouped by length in bytes, then by a hash of their first
+    Rows are grouped by length in bytes and, within a length, by a hash of their first
     characters. Only texts that share both are read to the end and hashed in full.
     Groups are counted with partial aggregation and joined back, so a text that a third
     of all rows repeat is never gathered in one task.
@@ -47,10 +47,9 @@ def exact_copies(
         text.alias("_text"), F.octet_length(text).alias("_bytes"),
         F.xxhash64(ascii_lower(F.substring(text, 1, PREFIX_CHARS))).alias("_head"),
     )
-    several = F.col("count") > 1
-    lengths = sized.groupBy("_bytes").count().where(several).select("_bytes")
-    heads = sized.select("_bytes", "_head").join(lengths, "_bytes", "left_semi").groupBy("_bytes", "_head").count()
-    heads = materialize(heads.where(several).select("_bytes", "_head", F.lit(True).alias("_open")))
+    # Both refinements count rows before they are dealt out, however common a length is.
+    heads = sized.groupBy("_bytes", "_head").count().where("count > 1")
+    heads = materialize(heads.select("_bytes", "_head", F.lit(True).alias("_open")))
     rows = materialize(
         sized.join(heads, ["_bytes", "_head"], "left")
         .select(

@@ -54,6 +54,7 @@ def _assign(centres: dict[int, np.ndarray], threshold: float):
     reach = math.sqrt(max(0.0, 1 - threshold * threshold)) + 1e-9 if threshold > 0 else 1.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apart = {size: _distances(c) for size, c in centres.items()}
         for batch in batches:
             lists = batch.column("embedding").to_pylist()
             nodes = batch.column("node").to_pylist()
@@ -69,10 +70,9 @@ def _assign(centres: dict[int, np.ndarray], threshold: float):
                     continue
                 near = _matrix(blobs) @ c.T
                 home = near.argmax(axis=1)
-                apart = np.linalg.norm(c[:, None, :] - c[None, :, :], axis=2)
                 for i, b, h, s in zip(where, blobs, home, near, strict=True):
                     rows.append((nodes[i], int(h), False, b))
-                    guest = np.flatnonzero(s[h] - s <= reach * apart[h])
+                    guest = np.flatnonzero(s[h] - s <= reach * apart[size][h])
                     rows += [(nodes[i], int(g), True, b) for g in guest if g > h]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -85,6 +85,13 @@ def _assign(centres: dict[int, np.ndarray], threshold: float):
     return run
 
 
+def _distances(centres: np.ndarray) -> np.ndarray:
+    """Distances between all centres, never too small: rounding must not lose a guest."""
+    c = centres.astype(np.float64)
+    squares = np.einsum("ij,ij->i", c, c)
+    return np.sqrt(np.maximum(squares[:, None] + squares - 2 * (c @ c.T), 0)) + 1e-6
+
+
 def _stars(near: np.ndarray) -> list[tuple[int, int]]:
     """(row or column, its component's first row) of a block's link matrix; columns
     are numbered after the rows."""

@@ -148,25 +148,42 @@ def write_token_files(
     ranged.mapInArrow(_write(tokenizer, end_id), BLOCKS).write.option("compression", "zstd").parquet(path)
 
 
-def _read(wanted: set[int] | None):
+def _asked(block: dict, wanted: list[int | None] | None) -> tuple[list[int | None], np.ndarray]:
+    """Keys that the block holds, once per document, with their slots.
+
+    Each wanted key is hashed to its slot; the fingerprint there turns most strangers away
+    and the stored key the rest. Of a repeated key, the next document is tried until none is
+    found.
+    """
+    seeds, prints = np.frombuffer(block["seeds"], np.int32), np.frombuffer(block["prints"], np.uint32)
+    if wanted is None:
+        return block["keys"], find_slots(key_hashes(block["keys"], block["repeats"]), seeds, prints)
+    # Documents lie one after another and are never empty: their starts tell them apart.
+    starts = np.frombuffer(block["ends"], np.int64).reshape(-1, 2)[:, 0]
+    document = np.argsort(np.argsort(starts))
+    tried, repeat, keys, slots = wanted, 0, [], []
+    while tried:
+        at = find_slots(key_hashes(tried, [repeat] * len(tried)), seeds, prints)
+        found = [(k, s) for k, s in zip(tried, at, strict=True) if s >= 0 and (block["keys"][document[s]], block["repeats"][document[s]]) == (k, repeat)]
+        keys += [k for k, _ in found]
+        slots += [s for _, s in found]
+        tried, repeat = [k for k, _ in found], repeat + 1
+    return keys, np.array(slots, np.int64)
+
+
+def _read(wanted: list[int | None] | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 b = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                asked = [(k, r) for k, r in zip(b["keys"], b["repeats"], strict=True) if wanted is None or k in wanted]
-                if not asked:
-                    continue
-                slots = find_slots(
-                    key_hashes([k for k, _ in asked], [r for _, r in asked]),
-                    np.frombuffer(b["seeds"], np.int32), np.frombuffer(b["prints"], np.uint32),
-                )
+                keys, slots = _asked(b, wanted)
                 if (slots < 0).any():
                     raise ValueError(f"part {b['part']}: the index does not know one of the block's keys")
                 spans = np.frombuffer(b["ends"], np.int64).reshape(-1, 2)[slots]
                 ids = np.frombuffer(b["ids"], f"<u{b['width']}").astype("<u4")
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([k for k, _ in asked], pa.int64()), pa.array(spans[:, 0] + b["before"] + b["base"]),
+                        pa.array(keys, pa.int64()), pa.array(spans[:, 0] + b["before"] + b["base"]),
                         pa.array([ids[s:e].tobytes() for s, e in spans], pa.binary()),
                     ],
                     ["id", "start", "ids"],
@@ -175,12 +192,12 @@ def _read(wanted: set[int] | None):
     return run
 
 
-def read_token_files(spark: SparkSession, path: str, keys: Iterable[int] | None = None, id_col: str = "doc_id") -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, keys: Iterable[int | None] | None = None, id_col: str = "doc_id") -> DataFrame:
     """Documents stored under ``path``: id, ``start`` (ids of all documents before it)
     and ``ids`` (little-endian unsigned 32-bit integers, the end id included).
 
-    With ``keys``, only blocks whose range holds one of them are read, and each document
-    is found through its block's index.
+    With ``keys`` (None among them asks for documents without an id), only blocks whose range
+    holds one of them are read, and each document is found through its block's index.
     """
     blocks = spark.read.schema(BLOCKS).parquet(path)
     # One row per written partition.
@@ -189,11 +206,13 @@ def read_token_files(spark: SparkSession, path: str, keys: Iterable[int] | None
     for part, n in sorted(parts):
         bases.append((part, total))
         total += n
-    wanted = None if keys is None else set(keys)
+    wanted = None if keys is None else list(set(keys))
     if wanted is not None:
-        hit = F.lit(False)
-        for k in wanted:
-            hit |= F.lit(k).between(F.col("least"), F.col("most"))
-        blocks = blocks.where(hit)
+        # The caller's keys are compared with the blocks' ranges, a few numbers each.
+        asked = spark.createDataFrame([(k,) for k in wanted], "key long")
+        inside = F.col("key").between(F.col("least"), F.col("most"))
+        if None in wanted:
+            inside |= F.col("key").isNull() & F.exists("keys", lambda k: k.isNull())
+        blocks = blocks.join(F.broadcast(asked), inside, "left_semi")
     rows = blocks.join(F.broadcast(spark.createDataFrame(bases, "part int, base long")), "part")
     return rows.mapInArrow(_read(wanted), "id long, start long, ids binary").withColumnRenamed("id", id_col)
