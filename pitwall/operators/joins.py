@@ -1,16 +1,8 @@
-"""Lookup joins that stay balanced when a few keys hold a large share of the rows.
+"""Lookup joins in which many rows have nothing to look up.
 
-A many-to-one join (each left row finds at most one right row) shuffles both sides
-by key, so every left row of one key lands in one task. When a single ticket draws
-a fifth of all sale calls, or one board a third of all leaderboard calls, that one
-task does a fifth or a third of the work. Here the keys holding more than
-``hot_rows`` left rows are found first, from per-key counts that partial
-aggregation computes cheaply; the right rows of just those keys are broadcast, so
-the hot left rows join where they are read, spread over every task, and all other
-keys join the ordinary way. The hot key set is bounded (at most ``max_hot_keys``,
-and never more than the number of left rows over ``hot_rows``), and checked before
-anything is broadcast; beyond the bound the plain join is used and adaptive
-execution's skew splitting stays in charge.
+Calls of one kind have no ticket, those of another no session. A plain join deals all rows
+with a NULL key to one task, although they can match nothing. Here they are dealt evenly.
+Keys that many rows share are left to adaptive execution, which splits their partitions.
 """
 
 from __future__ import annotations
@@ -18,44 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more left rows than this is handled as hot.
-HOT_ROWS_CONF = "pitwall.join.hotRows"
-DEFAULT_HOT_ROWS = 1_000_000
-# At most this many hot keys are broadcast; each brings at most one right row.
-MAX_HOT_KEYS = 10_000
+# Parts into which the rows without a key are dealt.
+PARTS = 4096
 
 
-def hot_keys(left: DataFrame, key: str, hot_rows: int, max_hot_keys: int = MAX_HOT_KEYS) -> list | None:
-    """Key values with more than ``hot_rows`` rows in ``left``; None when there are
-    more than ``max_hot_keys`` of them. Only the bounded list reaches the driver."""
-    found = (
-        left.where(F.col(key).isNotNull())
-        .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_rows)
-        .select(key)
-        .limit(max_hot_keys + 1)
-        .collect()
-    )
-    if len(found) > max_hot_keys:
-        return None
-    return [r[0] for r in found]
-
-
-def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", hot_rows: int | None = None) -> DataFrame:
-    """``left.join(right, key, how)`` for a ``right`` unique on ``key``, with hot keys
-    of ``left`` joined against a broadcast of their right rows.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the result has
-    the same rows and columns as the plain join.
-    """
-    spark = left.sparkSession
-    limit = hot_rows if hot_rows is not None else int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-    hot = hot_keys(left, key, limit)
-    if not hot:
-        return left.join(right, key, how)
-    key_type = left.schema[key].dataType
-    hot_df = F.broadcast(spark.createDataFrame([(k,) for k in hot], f"{key} {key_type.simpleString()}"))
-    right_hot = F.broadcast(right.join(hot_df, key, "left_semi"))
-    cold = left.join(hot_df, key, "left_anti").join(right, key, how)
-    warm = left.join(hot_df, key, "left_semi").join(right_hot, key, how)
-    return cold.unionByName(warm)
+def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", spread_by: str = "seq") -> DataFrame:
+    """``left.join(right, key, how)`` with the rows of ``left`` that have a NULL key dealt by
+    ``spread_by``, a column of ``left`` with many values; ``key`` is an integer. Rows and columns are the same."""
+    part = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(spread_by), F.lit(PARTS))).otherwise(F.lit(0).cast("bigint"))
+    # The remainder is 0 for every id, but no constant: the optimiser keeps it as a join key.
+    zero = F.pmod(F.col(key), F.lit(1).cast("bigint"))
+    found = left.withColumn("_part", part).join(right.withColumn("_part", zero), [key, "_part"], how)
+    return found.drop("_part")

@@ -54,9 +54,7 @@ def _checked_calls(calls: DataFrame, sessions: DataFrame, tickets: DataFrame, pr
                    users: DataFrame, order_items: DataFrame) -> DataFrame:
     """Calls with ``_reason``: the failure that does not depend on other units."""
     known_sessions = sessions.select(F.col("id").alias("session_id")).distinct().withColumn("_session_known", F.lit(True))
-    checked = sale_checks(calls, ticket_state(tickets, price_tiers, order_items), users).join(
-        known_sessions, "session_id", "left"
-    )
+    checked = lookup_join(sale_checks(calls, ticket_state(tickets, price_tiers, order_items), users), known_sessions, "session_id")
     kind = F.col("kind")
     result_bad = F.col("session_id").isNull() | F.col("driver_id").isNull() | F.col("_session_known").isNull()
     reason = (

@@ -67,11 +67,7 @@ def sale_checks(calls: DataFrame, state: DataFrame, users: DataFrame) -> DataFra
     """``calls`` with ``static_reason`` (the first failing check that does not depend
     on earlier calls) and ``price``."""
     known_users = users.select(F.col("id").alias("user_id")).distinct().withColumn("_user_known", F.lit(True))
-    joined = (
-        # A few popular tickets draw a large share of all calls: split them off.
-        lookup_join(calls, state.withColumn("_ticket_known", F.lit(True)), "ticket_id", "left")
-        .join(known_users, "user_id", "left")
-    )
+    joined = lookup_join(lookup_join(calls, state.withColumn("_ticket_known", F.lit(True)), "ticket_id"), known_users, "user_id")
     reason = (
         F.when(F.col("ticket_id").isNull() | F.col("_ticket_known").isNull(), F.lit("unknown_ticket"))
         .when(F.col("user_id").isNull() | F.col("_user_known").isNull(), F.lit("unknown_user"))

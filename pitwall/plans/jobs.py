@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.config import materialize, scratch_path
 from pitwall.functions import at_instant
 from pitwall.operators import changes, integrity, leaderboard, reports, results, sales, search, telemetry
 from pitwall.operators.acceptance import LOAD_ORDER, accept_tables
-from pitwall.operators.numbering import assign_ids, max_id
+from pitwall.operators.numbering import max_id
 from pitwall.operators.requests import apply_request_log as apply_log
 from pitwall.operators.requests import unit_outcomes as units_of
 from pitwall.schemas import LAP_COLUMNS, REQUIRED, SCHEMAS
@@ -134,8 +134,11 @@ def audit_sales_changes(spark: SparkSession, base: str) -> DataFrame:
 def recent_changes(spark: SparkSession, base: str) -> DataFrame:
     """The latest 50 order audit entries with the acting user's name."""
     c = _cat(spark, base)
-    audit = assign_ids(_sales_audit(c), ["seq"], out="id")
-    return reports.recent_changes(audit, c["users"], 50)
+    audit = materialize(_sales_audit(c))
+    # Ids count the entries by call order, so the last ones' ids follow from the total.
+    last = audit.orderBy(F.desc("seq")).limit(50)
+    back = F.row_number().over(Window.orderBy(F.desc("seq")))
+    return reports.recent_changes(last.withColumn("id", F.lit(audit.count() + 1) - back), c["users"], 50)
 
 
 # ---- tickets -------------------------------------------------------------------

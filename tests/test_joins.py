@@ -1,10 +1,11 @@
-"""Lookup joins with hot keys give the same rows as the plain join."""
+"""Lookup joins give the same rows as the plain join, without one task for all missing keys."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from pitwall.operators.joins import hot_keys, lookup_join
+from pitwall.operators.joins import lookup_join
 
 from .frames import rows_of_spark
 
@@ -20,30 +21,26 @@ def sides(spark):
     return left, right
 
 
-def test_hot_keys_are_found(sides):
-    left, _ = sides
-    assert hot_keys(left, "k", 50) == [7]
-    assert hot_keys(left, "k", 50, max_hot_keys=0) is None
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_same_rows_as_plain_join(sides, how):
     left, right = sides
     plain = left.join(right, "k", how)
-    split = lookup_join(left, right, "k", how, hot_rows=20)
+    split = lookup_join(left, right, "k", how)
     assert sorted(split.columns) == sorted(plain.columns)
     assert rows_of_spark(split, plain.columns) == rows_of_spark(plain)
 
 
-@pytest.mark.parametrize("job", ["sell_tickets", "replay_leaderboard", "apply_request_log"])
-def test_jobs_agree_when_hot_keys_are_split(spark, sf0001, job):
-    from pitwall.operators.joins import HOT_ROWS_CONF
-    from pitwall.plans import jobs
-
-    plain = rows_of_spark(getattr(jobs, job)(spark, sf0001))
-    spark.conf.set(HOT_ROWS_CONF, "3")
+def test_rows_without_a_key_are_dealt_to_many_tasks(spark):
+    left = spark.range(4000).select(F.col("id").alias("seq"), F.when(F.col("id") < 40, F.col("id")).alias("k"))
+    right = spark.range(40).select(F.col("id").alias("k"), F.lit(True).alias("found"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
-        split = rows_of_spark(getattr(jobs, job)(spark, sf0001))
+        joined = lookup_join(left, right, "k").where("found is null").groupBy(F.spark_partition_id().alias("task")).count()
+        rows = [r[1] for r in joined.collect()]
     finally:
-        spark.conf.unset(HOT_ROWS_CONF)
-    assert split == plain
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(rows) == 3960 and max(rows) < 1000
