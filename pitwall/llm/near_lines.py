@@ -112,16 +112,19 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     index = index.withColumn("leads", (F.col("n") - F.col("at")) * (100 + per_cent) >= 2 * F.col("n") * per_cent)
     heads = index.groupBy("token").agg(F.min("line").alias("head"), F.max("line").alias("other"), F.max("leads").alias("led"))
     # Only tokens that several different lines share remain.
-    shared = index.join(heads.where("head < other and led").select("token", "head"), "token")
-    shared = tables.write(shared.join(places.select("line", "first"), "line"))
+    shared = tables.write(index.join(heads.where("head < other and led").select("token", "head"), "token"))
 
     x, y = shared.alias("x"), shared.where("leads").alias("y")
     longer = F.expr("x.n > y.n or (x.n = y.n and x.line > y.line)") & (F.col("y.n") * 100 >= F.col("x.n") * per_cent)
     follow = F.least(F.expr("x.n - x.at"), F.expr("y.n - y.at"))
     enough = follow * (100 + per_cent) >= F.expr("x.n + y.n") * per_cent
-    later, earlier = (F.expr(f"if(x.first {sign} y.first, x.line, y.line)") for sign in "><")
-    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & longer & enough).groupBy(later.alias("later"), earlier.alias("earlier"))
-    pairs = tables.write(pairs.agg(F.max(F.expr("x.line = x.head or y.line = x.head")).alias("to_head")))
+    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & longer & enough).groupBy(F.col("x.line").alias("a"), F.col("y.line").alias("b"))
+    pairs = pairs.agg(F.max(F.expr("x.line = x.head or y.line = x.head")).alias("to_head"))
+    # Places decide which line is the later one; they are looked up for pairs, not for tokens.
+    for side in "ab":
+        pairs = pairs.join(places.select(F.col("line").alias(side), F.col("first").alias(f"first_{side}")), side)
+    later, earlier = (F.expr(f"if(first_a {sign} first_b, a, b)") for sign in "><")
+    pairs = tables.write(pairs.select(later.alias("later"), earlier.alias("earlier"), "to_head"))
     stars = pairs.where("to_head")
 
     # Token sets of lines that can match at all, from the first place each occurs.
