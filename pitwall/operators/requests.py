@@ -121,6 +121,7 @@ class RequestLogRun:
     orders: DataFrame
     order_items: DataFrame
     audit: DataFrame
+    refunds: DataFrame
 
 
 def apply_request_log(
@@ -144,7 +145,9 @@ def apply_request_log(
     ``unit_failed``. The k-th applied sale by seq creates order ``order_base + k``
     (default: the largest existing order id) and item ``item_base + k`` likewise. A cancellation succeeds on any order;
     it refunds an order that exists at its turn and frees the order's tickets.
-    Changed rows are stamped with ``at`` and the call's actor (default 1).
+    Changed rows are stamped with ``at`` and the call's actor (default 1). ``refunds`` lists
+    the cancellations of orders that the log itself created: ``seq, order_id, sale_seq,
+    ticket_id, freed``, where only the first one to run frees the ticket.
     """
     stamp = at_instant(at)
     calls = log_calls(requests)
@@ -192,6 +195,12 @@ def apply_request_log(
         .withColumn("_when", F.struct("_start", "seq"))
         .withColumn("_by", actor_or_default("actor_id"))
     )
+    of_new = effective.where(F.col("_s_seq").isNotNull())
+    first_cancel = of_new.groupBy("order_id").agg(F.min("_when").alias("_first"))
+    refunds = of_new.join(first_cancel, "order_id").select(
+        "seq", "order_id", F.col("_s_seq").alias("sale_seq"), F.col("_s_ticket").alias("ticket_id"),
+        (F.col("_when") == F.col("_first")).alias("freed"),
+    )
     last_cancel = effective.groupBy("order_id").agg(F.max_by("_by", "_when").alias("_c_by"), F.max("_when").alias("_c_when"))
 
     # Orders: new ones are PAID unless a later cancellation refunded them.
@@ -244,7 +253,7 @@ def apply_request_log(
             F.lit("UPDATE").alias("action"), stamp.alias("changed_at"), F.col("_by").alias("changed_by"),
         )
     )
-    return RequestLogRun(outcomes, session_results, standings, new_tickets, updated_orders, all_items, audit)
+    return RequestLogRun(outcomes, session_results, standings, new_tickets, updated_orders, all_items, audit, refunds)
 
 
 def unit_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -208,6 +208,11 @@ def apply_request_log(spark: SparkSession, base: str) -> DataFrame:
     return apply_request_log_run(spark, base).outcomes
 
 
+def cancel_after_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Cancellations of orders that the call log itself created, with the ticket each frees."""
+    return apply_request_log_run(spark, base).refunds
+
+
 def unit_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Whether each unit of work applied, with the reason it failed."""
     c = _cat(spark, base)

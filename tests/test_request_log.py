@@ -110,6 +110,26 @@ def test_unit_outcomes_are_all_or_nothing(spark, dataset):
     assert got == expected
 
 
+def test_refunds_of_orders_made_in_the_same_log(spark, dataset):
+    c = Catalog(spark, dataset)
+    outcomes, calls = serial_replay(c), {r.seq: r for r in c["app_requests"].collect()}
+    starts: dict[tuple, int] = {}
+    unit = {seq: ("unit", calls[seq].unit_id) if calls[seq].unit_id is not None else ("call", seq) for seq in outcomes}
+    for seq in sorted(outcomes):
+        starts.setdefault(unit[seq], seq)
+    made, want = {}, {}
+    for seq in sorted(outcomes, key=lambda s: (starts[unit[s]], s)):
+        kind, applied, _, order_id = outcomes[seq]
+        if applied and kind == "sell_ticket":
+            made[order_id] = [seq, True]
+        elif applied and kind == "cancel_order" and calls[seq].order_id in made:
+            sale, free = made[calls[seq].order_id]
+            want[seq] = (calls[seq].order_id, sale, calls[sale].ticket_id, free)
+            made[calls[seq].order_id][1] = False
+    got = {r.seq: tuple(r)[1:] for r in jobs.cancel_after_sales(spark, dataset).collect()}
+    assert got == want
+
+
 def test_fresh_sales_run_matches_serial_replay_after_reset(spark, dataset):
     want = serial_replay(Catalog(spark, dataset), reset=True)
     got = {r.seq: [r.kind, r.applied, r.reason, r.order_id] for r in jobs.fresh_sales_run(spark, dataset).collect()}
