@@ -122,6 +122,8 @@ class RequestLogRun:
     order_items: DataFrame
     audit: DataFrame
     refunds: DataFrame
+    sales: DataFrame
+    cancellations: DataFrame
 
 
 def apply_request_log(
@@ -147,7 +149,9 @@ def apply_request_log(
     it refunds an order that exists at its turn and frees the order's tickets.
     Changed rows are stamped with ``at`` and the call's actor (default 1). ``refunds`` lists
     the cancellations of orders that the log itself created: ``seq, order_id, sale_seq,
-    ticket_id, freed``, where only the first one to run frees the ticket.
+    ticket_id, freed``, where only the first one to run frees the ticket. ``sales`` has the
+    applied sales with their ``order_id`` and ``price``, and ``cancellations`` the first call
+    (``seq``) that cancelled each order, given or new.
     """
     stamp = at_instant(at)
     calls = log_calls(requests)
@@ -253,7 +257,9 @@ def apply_request_log(
             F.lit("UPDATE").alias("action"), stamp.alias("changed_at"), F.col("_by").alias("changed_by"),
         )
     )
-    return RequestLogRun(outcomes, session_results, standings, new_tickets, updated_orders, all_items, audit, refunds)
+    first_calls = effective.groupBy("order_id").agg(F.min_by("seq", "_when").alias("seq"))
+    sales = sold.select("seq", "order_id", "ticket_id", "user_id", "price")
+    return RequestLogRun(outcomes, session_results, standings, new_tickets, updated_orders, all_items, audit, refunds, sales, first_calls)
 
 
 def unit_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from pitwall.config import materialize, scratch_path
 from pitwall.functions import at_instant
-from pitwall.operators import changes, integrity, leaderboard, reports, results, sales, search, telemetry
+from pitwall.operators import accounts, archive, changes, demand, integrity, leaderboard, race_reports as races, reports, results, sales, search, telemetry
 from pitwall.operators.acceptance import LOAD_ORDER, accept_tables
 from pitwall.operators.numbering import max_id
+from pitwall.operators.ratings import pace_ratings
 from pitwall.operators.requests import apply_request_log as apply_log
 from pitwall.operators.requests import unit_outcomes as units_of
 from pitwall.schemas import LAP_COLUMNS, REQUIRED, SCHEMAS
-from pitwall.sources.documents import accepted_with_received, document_violations as doc_violations, load_documents
+from pitwall.sources.documents import accepted_with_received, document_violations as doc_violations, load_documents, with_session
 from pitwall.sources.tables import TABLE_NAMES, Catalog, table_counts
 
 # The instant stamped on every change these jobs make.
@@ -232,6 +233,26 @@ def dashboard_after_requests(spark: SparkSession, base: str) -> DataFrame:
     return reports.dashboard_summary(c["grand_prix"], c["seasons"], c["tracks"], c["race_sessions"], run.tickets, run.order_items)
 
 
+def daily_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, refunds and net revenue of the applied call log per day."""
+    c = _cat(spark, base)
+    return demand.daily_sales(apply_request_log_run(spark, base), c["app_requests"], c["ticket_orders"])
+
+
+def unmet_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Buyers served and turned away per session, and the tickets left for sale."""
+    c = _cat(spark, base)
+    return demand.unmet_demand(apply_request_log_run(spark, base), c["app_requests"], c["tickets"], c["users"], c["price_tiers"])
+
+
+def tracks_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of tracks that draw the same fans."""
+    c = _cat(spark, base)
+    # Three counts are taken of the fans; keep one copy.
+    fans = materialize(demand.fans(c["ticket_orders"], c["order_items"], c["tickets"], c["race_sessions"], c["grand_prix"], c["tracks"], c["users"]))
+    return demand.tracks_bought_together(fans)
+
+
 def fresh_sales_run_run(spark: SparkSession, base: str):
     c = _cat(spark, base)
     reset = sales.reset_sales(c["tickets"], c["ticket_orders"], c["order_items"], RUN_AT)
@@ -448,6 +469,36 @@ def fastest_laps(spark: SparkSession, base: str) -> DataFrame:
     return telemetry.fastest_laps(_cat(spark, base)["lap_times"])
 
 
+def driver_pace_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Every driver's typical lap on one scale, whichever sessions they drove in."""
+    return pace_ratings(telemetry.fastest_laps(_cat(spark, base)["lap_times"]))
+
+
+def race_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Result, pace, tyres and car setup of every driver's session in one row."""
+    c = _cat(spark, base)
+    return races.race_reports(_final_results(c), c["lap_times"], _docs(c), sessions_extended(spark, base))
+
+
+def setup_pace(spark: SparkSession, base: str) -> DataFrame:
+    """How far cars with each engine mode and wing level were from the fastest lap."""
+    c = _cat(spark, base)
+    return races.setup_pace(c["lap_times"], _docs(c))
+
+
+def archive_telemetry_run(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Laps and raw documents with the season whose archive they belong to."""
+    c = _cat(spark, base)
+    past = archive.past_sessions(c["race_sessions"], c["grand_prix"], c["seasons"])
+    docs = with_session(c["telemetry_docs"])
+    return archive.with_archive(c["lap_times"], past), archive.with_archive(docs, past).drop("session_id")
+
+
+def archive_telemetry(spark: SparkSession, base: str) -> DataFrame:
+    """Laps and documents that belong to the archive of each past season, and those that stay live."""
+    return archive.archive_counts(*archive_telemetry_run(spark, base), _cat(spark, base)["seasons"])
+
+
 def lap_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile lap time per session."""
     return telemetry.lap_time_quantiles(_cat(spark, base)["lap_times"])
@@ -540,6 +591,17 @@ def soft_delete_users(spark: SparkSession, base: str) -> DataFrame:
     return users.select("id", "deleted_at", "deleted_by", F.col("deleted_at").isNull().alias("live"))
 
 
+def merge_duplicate_users_run(spark: SparkSession, base: str) -> accounts.MergeRun:
+    c = _cat(spark, base)
+    return accounts.merge_duplicate_users(c["users"], c["ticket_orders"], RUN_AT)
+
+
+def merge_duplicate_users(spark: SparkSession, base: str) -> DataFrame:
+    """The account that each account was merged into, and the orders it holds now."""
+    run = merge_duplicate_users_run(spark, base)
+    return accounts.merge_summary(run.users, run.merged, run.orders)
+
+
 SOFT_DELETE_TABLES = ("tracks", "seasons", "price_tiers", "grand_prix", "race_sessions", "users", "tickets", "ticket_orders")
 
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.config import scratch_path
+from pitwall.config import materialize, scratch_path
 from pitwall.operators import integrity, results, telemetry
 from pitwall.plans import jobs
 from pitwall.sources.audit_log import AuditLog
@@ -89,6 +90,22 @@ def _soft_delete(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {"users": users, "audit_log": audit}
 
 
+def _merge(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    run = jobs.merge_duplicate_users_run(spark, base)
+    return {"users": run.users, "merged_users": run.merged, "ticket_orders": run.orders, "audit_log": run.audit}
+
+
+def _archive(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    laps, docs = jobs.archive_telemetry_run(spark, base)
+    # Two tables are written from the documents; parse them once.
+    docs = materialize(docs)
+    live = F.col("season_id").isNull()
+    return {
+        "archived_laps": laps.where(~live), "lap_times": laps.where(live).drop("season_id"),
+        "archived_documents": docs.where(~live), "telemetry_docs": docs.where(live).drop("season_id"),
+    }
+
+
 def _valid_rows(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     accepted, rejected = jobs.load_valid_rows_run(spark, base)
     return {"rejected_rows": rejected, **accepted}
@@ -124,6 +141,8 @@ OUTPUTS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "purge_sessions": _purge,
     "soft_delete_users": _soft_delete,
     "load_valid_rows": _valid_rows,
+    "merge_duplicate_users": _merge,
+    "archive_telemetry": _archive,
     "backfill_laps_from_documents": lambda spark, base: {"added_laps": jobs.backfill_laps_from_documents(spark, base)},
     "dedupe_laps": _dedupe,
     "invalid_requests": _requests,
@@ -133,6 +152,9 @@ OUTPUTS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "replay_leaderboard": lambda spark, base: {"leaderboards": jobs.replay_leaderboard(spark, base)},
 }
 
+# Tables written as one folder per value of a column.
+FOLDERS_BY = {"archived_laps": "season_id", "archived_documents": "season_id"}
+
 
 def job_outputs(spark: SparkSession, job: str, base: str) -> dict[str, DataFrame]:
     """Every table ``job`` produces over the data set at ``base``; a job that only
@@ -151,7 +173,10 @@ def write_outputs(spark: SparkSession, job: str, base: str, out: str, audit_log:
     tables = job_outputs(spark, job, base)
     changes = tables.pop("audit_log", None) if audit_log else None
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{name}")
+        writer = df.write.mode("errorifexists")
+        if name in FOLDERS_BY:
+            writer = writer.partitionBy(FOLDERS_BY[name])
+        writer.parquet(f"{out.rstrip('/')}/{name}")
     if changes is not None:
         AuditLog(spark, audit_log).append(changes)
     return list(tables)

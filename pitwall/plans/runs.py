@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from pitwall.config import scratch_path
 from pitwall.functions import at_instant
+from pitwall.operators.accounts import merge_summary
+from pitwall.operators.archive import archive_counts
 from pitwall.operators.telemetry import new_laps
 from pitwall.plans import jobs
 from pitwall.plans.outputs import write_outputs, written
@@ -117,6 +119,35 @@ def load_valid_rows(spark: SparkSession, base: str) -> DataFrame:
     return written(spark, "load_valid_rows", base, "rejected_rows")
 
 
+def merge_duplicate_users(spark: SparkSession, base: str) -> DataFrame:
+    """Merge accounts with the same address and move their orders; returns the account that
+    each was merged into, with the orders it holds now."""
+    out = scratch_path(spark, "merge_duplicate_users")
+    write_outputs(spark, "merge_duplicate_users", base, out)
+    return merge_summary(*(spark.read.parquet(f"{out}/{t}") for t in ("users", "merged_users", "ticket_orders")))
+
+
+def archive_telemetry(spark: SparkSession, base: str) -> DataFrame:
+    """Move the telemetry of past seasons into one archive per season; returns how many laps
+    and documents each archive and the live tables hold."""
+    out = scratch_path(spark, "archive_telemetry")
+    write_outputs(spark, "archive_telemetry", base, out)
+
+    def seasons_of(archived: str, live: str, key: str) -> DataFrame:
+        season = F.lit(None).cast("bigint").alias("season_id")
+        schema = f"{key} bigint, season_id bigint"
+        return spark.read.schema(schema).parquet(f"{out}/{archived}").select("season_id").unionByName(
+            spark.read.parquet(f"{out}/{live}").select(season))
+
+    return archive_counts(seasons_of("archived_laps", "lap_times", "id"), seasons_of("archived_documents", "telemetry_docs", "seq"),
+                          Catalog(spark, base)["seasons"])
+
+
+def race_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Store the full picture of every driver's session; returns the stored reports."""
+    return written(spark, "race_reports", base, "race_reports")
+
+
 def invalid_requests(spark: SparkSession, base: str) -> DataFrame:
     """Split the call log into valid and invalid calls; returns the invalid ones."""
     return written(spark, "invalid_requests", base, "quarantine")

@@ -127,18 +127,18 @@ def _spread(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def _checked(docs: DataFrame) -> DataFrame:
-    """Parsed documents with typed ids, laps and per-field check results.
+def _checked(docs: DataFrame, keep: tuple[str, ...] = ("received_at",)) -> DataFrame:
+    """Parsed documents with typed ids, laps and per-field check results, besides the raw
+    columns in ``keep``.
 
     Three stages, each evaluated once per document: the parse with the top-level
     fields, the typed ids, and the per-lap checks, which run as a chain of array
     transforms so that each raw lap field is looked up and typed only once.
     """
-    parsed = _spread(docs.select("seq", "received_at", "body")).select(
-        "seq", "received_at", F.try_parse_json(F.col("body")).alias("_v")
-    )
+    raw = ["seq", *keep]
+    parsed = _spread(docs.select("seq", "received_at", "body")).select(*raw, F.try_parse_json(F.col("body")).alias("_v"))
     v = F.col("_v")
-    top = _once(parsed, ["seq", "received_at"], {
+    top = _once(parsed, raw, {
         "_is_object": F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False)),
         "_sid": _field(v, "session_id"),
         "_did": _field(v, "driver_id"),
@@ -147,7 +147,7 @@ def _checked(docs: DataFrame) -> DataFrame:
     })
     laps_raw = F.col("_laps_raw")
     lap_array = F.try_variant_get(laps_raw, "$", "array<variant>")
-    with_laps = _once(top, ["seq", "received_at", "_is_object", "_sid", "_did", "car_setup"], {
+    with_laps = _once(top, [*raw, "_is_object", "_sid", "_did", "car_setup"], {
         "_laps_not_array": _present(laps_raw) & lap_array.isNull(),
         "_laps": F.transform(
             F.transform(F.transform(F.coalesce(lap_array, F.array().cast("array<variant>")), _lap_fields), _lap_kinds),
@@ -156,7 +156,7 @@ def _checked(docs: DataFrame) -> DataFrame:
     })
     sid, did = F.col("_sid"), F.col("_did")
     return with_laps.select(
-        "seq", "received_at", "_is_object",
+        *raw, "_is_object",
         _present(sid).alias("_sid_present"), integral(sid, "bigint").alias("session_id"),
         _present(did).alias("_did_present"), integral(did, "bigint").alias("driver_id"),
         "_laps_not_array",
@@ -176,6 +176,19 @@ def _typed_laps(laps: Column) -> Column:
     return F.transform(laps, lambda lap: F.struct(*[lap[f].alias(f) for f in LAP_FIELDS]))
 
 
+def _first_fault() -> Column:
+    """The first rule that a checked document breaks; NULL if it is accepted."""
+    return (
+        F.when(~F.col("_is_object"), F.lit("not_json"))
+        .when(~F.col("_sid_present"), F.lit("missing_session_id"))
+        .when(F.col("session_id").isNull(), F.lit("bad_session_id"))
+        .when(~F.col("_did_present"), F.lit("missing_driver_id"))
+        .when(F.col("driver_id").isNull(), F.lit("bad_driver_id"))
+        .when(F.col("_laps_not_array"), F.lit("laps_not_array"))
+        .when(~F.forall("_laps", _lap_ok), F.lit("bad_lap"))
+    )
+
+
 def load_documents(docs: DataFrame, keep_received: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split raw documents into (accepted, rejected).
 
@@ -186,17 +199,7 @@ def load_documents(docs: DataFrame, keep_received: bool = False) -> tuple[DataFr
     Accepted rows are ``seq, session_id, driver_id, car_setup, laps``; rejected rows
     are ``seq, reason`` with the first rule broken.
     """
-    c = _checked(docs)
-    reason = (
-        F.when(~F.col("_is_object"), F.lit("not_json"))
-        .when(~F.col("_sid_present"), F.lit("missing_session_id"))
-        .when(F.col("session_id").isNull(), F.lit("bad_session_id"))
-        .when(~F.col("_did_present"), F.lit("missing_driver_id"))
-        .when(F.col("driver_id").isNull(), F.lit("bad_driver_id"))
-        .when(F.col("_laps_not_array"), F.lit("laps_not_array"))
-        .when(~F.forall("_laps", _lap_ok), F.lit("bad_lap"))
-    )
-    c = c.withColumn("_reason", reason)
+    c = _checked(docs).withColumn("_reason", _first_fault())
     received = ["received_at"] if keep_received else []
     accepted = c.where(F.col("_reason").isNull()).select(
         "seq", "session_id", "driver_id", "car_setup", _typed_laps(F.col("_laps")).alias("laps"), *received
@@ -211,6 +214,12 @@ def accepted_with_received(docs: DataFrame) -> DataFrame:
     return accepted
 
 
+def with_session(docs: DataFrame) -> DataFrame:
+    """Every raw document, unchanged, with ``session_id``: NULL if the document is not accepted."""
+    session = F.when(_first_fault().isNull(), F.col("session_id"))
+    return _checked(docs, ("received_at", "body")).select("seq", "received_at", "body", session.alias("session_id"))
+
+
 def document_violations(docs: DataFrame) -> DataFrame:
     """Every rule each raw document breaks, counted: ``seq, rule, count``.
 
