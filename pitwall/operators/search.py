@@ -83,11 +83,14 @@ def similar_names(
         .select("text", F.transform("_order", lambda x: x["gram"]).alias("ordered"))
     )
     prefixes = ranked.select(
-        "text", F.explode(F.slice("ordered", 1, F.greatest(_prefix_length(F.size("ordered"), t), F.lit(1)))).alias("gram")
+        "text", F.size("ordered").alias("n"), F.explode(F.slice("ordered", 1, F.greatest(_prefix_length(F.size("ordered"), t), F.lit(1)))).alias("gram")
     )
-    term_prefix = prefixes.join(term_sets.select(F.col("term").alias("text")), "text", "left_semi").withColumnRenamed("text", "term")
-    name_prefix = prefixes.join(name_rows.select(F.col("name").alias("text")), "text", "left_semi").withColumnRenamed("text", "name")
-    candidates = term_prefix.join(name_prefix, "gram").select("term", "name").distinct()
+    term_prefix = prefixes.join(term_sets.select(F.col("term").alias("text")), "text", "left_semi").select("gram", F.col("text").alias("term"), F.col("n").alias("n_term"))
+    name_prefix = prefixes.join(name_rows.select(F.col("name").alias("text")), "text", "left_semi").select(
+        F.col("gram").alias("_gram"), F.col("text").alias("name"), F.col("n").alias("n_name"))
+    # A set can't be similar to one of very different size, however common the trigram.
+    near_size = F.least("n_term", "n_name") * t.denominator >= F.greatest("n_term", "n_name") * t.numerator
+    candidates = term_prefix.join(name_prefix, (F.col("gram") == F.col("_gram")) & near_size).select("term", "name").distinct()
     sets = texts.select("text", "grams")
     verified = (
         candidates.join(sets.withColumnRenamed("text", "term").withColumnRenamed("grams", "a"), "term")

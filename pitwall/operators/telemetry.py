@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import lap_time
 from pitwall.operators.numbering import assign_ids
 from pitwall.schemas import LAP_COLUMNS, LAP_FIELDS
+from pitwall.sources.documents import load_documents
 
 KEY = ("session_id", "driver_id")
 
@@ -44,10 +45,9 @@ def first_documents(docs: DataFrame) -> DataFrame:
 
 
 def find_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """For each requested key with a document, the first loaded document."""
-    return first_documents(docs.join(keys.select(*KEY), list(KEY), "left_semi")).select(
-        "seq", "session_id", "driver_id", "car_setup", "laps"
-    )
+    """For each requested key with an accepted raw document in ``docs``, the first loaded one."""
+    accepted, _ = load_documents(docs, keys=keys)
+    return first_documents(accepted)
 
 
 def setup_fields(docs: DataFrame) -> DataFrame:

@@ -424,7 +424,7 @@ def race_trace(spark: SparkSession, base: str) -> DataFrame:
 def find_documents(spark: SparkSession, base: str) -> DataFrame:
     """First loaded telemetry document of every requested key."""
     c = _cat(spark, base)
-    return telemetry.find_documents(_docs(c), telemetry.request_keys(c["app_requests"]))
+    return telemetry.find_documents(c["telemetry_docs"], telemetry.request_keys(c["app_requests"]))
 
 
 def setup_fields(spark: SparkSession, base: str) -> DataFrame:

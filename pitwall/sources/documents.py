@@ -127,9 +127,9 @@ def _spread(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def _checked(docs: DataFrame, keep: tuple[str, ...] = ("received_at",)) -> DataFrame:
+def _checked(docs: DataFrame, keep: tuple[str, ...] = ("received_at",), keys: DataFrame | None = None) -> DataFrame:
     """Parsed documents with typed ids, laps and per-field check results, besides the raw
-    columns in ``keep``.
+    columns in ``keep``; with ``keys``, only those of the given sessions and drivers.
 
     Three stages, each evaluated once per document: the parse with the top-level
     fields, the typed ids, and the per-lap checks, which run as a chain of array
@@ -145,6 +145,11 @@ def _checked(docs: DataFrame, keep: tuple[str, ...] = ("received_at",)) -> DataF
         "_laps_raw": _field(v, "laps"),
         "car_setup": _field(v, "car_setup"),
     })
+    if keys is not None:
+        # The other documents go before their laps are looked at.
+        wanted = keys.select(F.col("session_id").alias("_ks"), F.col("driver_id").alias("_kd"))
+        same = (integral(F.col("_sid"), "bigint") == F.col("_ks")) & (integral(F.col("_did"), "bigint") == F.col("_kd"))
+        top = top.join(wanted, same, "left_semi")
     laps_raw = F.col("_laps_raw")
     lap_array = F.try_variant_get(laps_raw, "$", "array<variant>")
     with_laps = _once(top, [*raw, "_is_object", "_sid", "_did", "car_setup"], {
@@ -189,7 +194,7 @@ def _first_fault() -> Column:
     )
 
 
-def load_documents(docs: DataFrame, keep_received: bool = False) -> tuple[DataFrame, DataFrame]:
+def load_documents(docs: DataFrame, keep_received: bool = False, keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split raw documents into (accepted, rejected).
 
     Accepted: the body is a JSON object whose ``session_id`` and ``driver_id`` are
@@ -197,9 +202,10 @@ def load_documents(docs: DataFrame, keep_received: bool = False) -> tuple[DataFr
     objects whose fields convert (lap number to INT, sectors to DECIMAL(6,3) rounding
     half up and below 1000, tyre as text). ``car_setup`` stays any JSON value.
     Accepted rows are ``seq, session_id, driver_id, car_setup, laps``; rejected rows
-    are ``seq, reason`` with the first rule broken.
+    are ``seq, reason`` with the first rule broken. With ``keys`` (``session_id``,
+    ``driver_id``), only documents with these keys are checked and returned.
     """
-    c = _checked(docs).withColumn("_reason", _first_fault())
+    c = _checked(docs, keys=keys).withColumn("_reason", _first_fault())
     received = ["received_at"] if keep_received else []
     accepted = c.where(F.col("_reason").isNull()).select(
         "seq", "session_id", "driver_id", "car_setup", _typed_laps(F.col("_laps")).alias("laps"), *received
