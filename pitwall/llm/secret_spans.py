@@ -38,6 +38,8 @@ ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 LEAST_RATIO = 25.0
 
 _ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+# Characters that join words in paths and names, and say nothing of how the words are built.
+_JOINTS = [_ALPHABET.index(c) for c in b"+/_=-"]
 _N = len(_ALPHABET) + 1
 _CLASS = np.full(256, _N - 1, np.int64)
 _CLASS[np.frombuffer(_ALPHABET, np.uint8)] = np.arange(len(_ALPHABET))
@@ -63,13 +65,16 @@ def transitions(strings: list[str]) -> np.ndarray:
 
 def fit_ratio(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each transition, from the transition counts of labelled
-    samples. One is added to every count."""
+    samples. One is added to every count. Transitions to and from characters that join words
+    are no evidence for either side."""
 
     def log_share(counts: np.ndarray) -> np.ndarray:
         counts = counts.reshape(_N, _N)[:-1, :-1] + 1.0
         return np.log(counts / counts.sum(axis=1, keepdims=True))
 
-    return log_share(random) - log_share(ordinary)
+    ratio = log_share(random) - log_share(ordinary)
+    ratio[_JOINTS, :] = ratio[:, _JOINTS] = 0.0
+    return ratio
 
 
 def ratio_of(string: str, model: np.ndarray) -> float:
@@ -79,9 +84,16 @@ def ratio_of(string: str, model: np.ndarray) -> float:
 
 
 def _others(text: str, spans: list[tuple[int, int, str]]) -> list[re.Match]:
-    """Candidates that no rule has matched."""
-    found = CANDIDATE.finditer(text)
-    return [m for m in found if not any(a < m.end() and m.start() < b for a, b, _ in spans)]
+    """Candidates that no rule has matched. ``spans`` are in order of their start."""
+    free, at, reach = [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        # Spans that start before this candidate ends: the furthest end tells if one overlaps it.
+        while at < len(spans) and spans[at][0] < m.end():
+            reach = max(reach, spans[at][1])
+            at += 1
+        if reach <= m.start():
+            free.append(m)
+    return free
 
 
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
