@@ -9,8 +9,9 @@ import pytest
 
 from pitwall.llm.exact_copies import exact_copies, text_digest
 from pitwall.llm.graph import connected_components
+from pitwall.llm.membership import key_filter
 from pitwall.llm.near_lines import drop_near_lines
-from pitwall.llm.near_texts import near_duplicates
+from pitwall.llm.near_texts import _may_link, _sketch, near_duplicates
 from pitwall.llm.near_vectors import near_vectors
 
 DOC = "doc_id long, text string, source string, score double"
@@ -72,6 +73,31 @@ def test_near_texts_of_repeated_null_and_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], DOC)).count() == 0
 
 
+def test_sketches_rule_out_chance_matches_only():
+    rng = np.random.default_rng(4)
+
+    def member(x: np.ndarray) -> list[dict]:
+        return [{"n": len(x), "sketch": _sketch(x)}]
+
+    for n in (1, 3, 20, 64, 65, 500, 3_000):
+        base = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        for extra in range(0, int(n * 0.17) + 1, max(1, n // 20)):  # n / (n + extra) is 0.85 or more
+            longer = np.concatenate([base, rng.integers(0, 1 << 63, extra).astype(np.uint64)])
+            assert 100 * n < 85 * (n + extra) or _may_link(member(base), member(longer), 85)
+        assert _may_link(member(base) * 2, None, 85) and not _may_link(member(base), None, 85)
+    # Five shared shingles of 500 leave no room for a link, so neither text is read again.
+    other = np.concatenate([base[:5], rng.integers(0, 1 << 63, 495).astype(np.uint64)])
+    assert not _may_link(member(base[:500]), member(other), 85)
+
+
+def test_key_filter_keeps_every_key_and_few_others(spark):
+    keys = spark.createDataFrame([(None,), *[(i * 1_000,) for i in range(1_000)]], "k long")
+    rows = spark.range(1_000_000).selectExpr("id as k").union(spark.sql("select cast(null as bigint)"))
+    found = rows.where(key_filter(keys, "k")(rows.k))
+    assert found.where("k is null or k % 1000 = 0").count() == 1_001
+    assert found.count() < 2_000
+
+
 def test_exact_copies_keep_the_largest_id(spark):
     texts = ["Same É", "same É", "same é", None, "", "same e", "x" * 50_000, "x" * 50_000 + "y", "X" * 50_000]
     docs = spark.createDataFrame([(i, t, "s", 1.0) for i, t in enumerate(texts)] + [(8, "X" * 50_000, "s", 1.0)], DOC)
