@@ -4,8 +4,9 @@ A line's tokens are its distinct five-word shingles; a shorter line has one toke
 word sequence, so it matches only lines of the same words. Tokens are ordered by rarity in the
 corpus. Two lines whose token sets are similar enough share a token among the first few
 of both, so only those prefixes are joined, a still shorter one for the shorter line of a
-pair. Lengths and the positions of a shared token bound the overlap that is still possible,
-within the join; the pairs that pass are verified on their whole token sets.
+pair. Lengths, the positions of a shared token and a 64-bit sketch of each set bound the
+overlap that is still possible, within the join, so lines that share a token by chance make
+no pair; the pairs that pass are verified on their whole token sets.
 
 A line goes if an earlier line matches it. So most later lines are settled by verifying
 them against one common holder of a shared token, and only lines that this leaves open
@@ -14,16 +15,21 @@ are verified against all earlier ones.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.config import Scratch
+from pitwall.llm.membership import key_filter
 
 # Words in a token, unless the line has fewer.
 WIDTH = 5
 # Hash buckets in which token frequencies are counted, by their order of magnitude. More
-# buckets tell more of the frequent tokens from the rest; any number gives the same result.
+# buckets tell more of the frequent tokens from the rest; any power of two gives the same result.
 BUCKETS = 65_536
+# Parts in which tokens are matched, one after the other. More need less disk at a time.
+PARTS = 2
 
 
 def line_tokens(line: Column) -> Column:
@@ -47,7 +53,7 @@ def line_tokens(line: Column) -> Column:
 
 
 def _bucket(token: Column) -> Column:
-    return F.pmod(token, F.lit(BUCKETS)).cast("int")
+    return token.bitwiseAND(F.lit(BUCKETS - 1))
 
 
 def _numbered_lines(docs: DataFrame) -> DataFrame:
@@ -79,46 +85,59 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     document, so both keep the same lines. ``docs`` must not have columns of the names
     ``n_lines`` and ``n_removed``.
     """
-    tables = Scratch(docs.sparkSession)
+    halves, tables = Scratch(docs.sparkSession), Scratch(docs.sparkSession)
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     texts = docs.select(key.alias("_doc"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     lines = _numbered_lines(texts.where("_text is not null")).withColumn("_tokens", line_tokens(F.col("_line")))
 
-    # An outer explode gets no filter for empty arrays, which would compute the tokens twice.
-    tokens = lines.select(F.explode_outer("_tokens").alias("t"))
-    totals = tokens.groupBy(_bucket(F.col("t")).alias("b")).count().where("b is not null").collect()
+    # Half of each hash is enough to find candidates, and takes half the disk.
+    half = F.transform("_tokens", lambda t: F.shiftrightunsigned(t, 33).cast("int"))
+    lines = halves.write(
+        lines.select("_doc", "_id", "_at", F.size("_tokens").alias("n"), F.xxhash64(F.sort_array("_tokens")).alias("_sig"), half.alias("half"))
+        .withColumn("line", F.monotonically_increasing_id())
+    ).where("n > 0")
+    totals = lines.select(F.explode("half").alias("t")).groupBy(_bucket(F.col("t")).alias("b")).count().collect()
     order = ["0"] * BUCKETS
     for bucket, n in totals:
-        order[bucket] = str(int(4 * n).bit_length() * 4 + (int(n) >> max(0, int(n).bit_length() - 3) & 3))
+        order[bucket] = str(int(4 * n).bit_length() * 4 + (int(n) >> max(0, int(n).bit_length() - 3) & 3) << 32)
     rarity = F.split(F.lit(",".join(order)), ",").cast("array<bigint>")
 
     # Frequency in the upper bits, so sorting puts rare tokens first.
-    ranked = F.transform("_tokens", lambda t: F.shiftleft(F.get(rarity, _bucket(t)), 52).bitwiseOR(F.shiftrightunsigned(t, 12)))
-    n = F.size("_sorted")
-    prefix = F.slice("_sorted", 1, F.greatest(F.lit(0), n - F.ceil(n * per_cent / 100).cast("int") + 1))
-    placed = tables.write(
-        lines.select("_doc", "_id", "_at", F.sort_array(ranked).alias("_sorted"))
-        .select("_doc", "_id", "_at", n.alias("n"), F.xxhash64("_sorted").alias("_sig"), prefix.alias("prefix"))
-        .withColumn("line", F.monotonically_increasing_id())
-    ).where("n > 0")
+    ranked = F.transform("half", lambda t: F.get(rarity, _bucket(t)).bitwiseOR(t.cast("long")))
+    prefix = F.slice(F.sort_array(ranked), 1, F.col("n") - F.ceil(F.col("n") * per_cent / 100).cast("int") + 1)
+    # One bit per hash bucket: whether it holds an odd number of the tokens.
+    sketch = F.aggregate("half", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t)))
     # Equal token sets are one line, named by the first place it occurs.
-    first = F.min(F.struct("_id", "_doc", "_at", "line", "n")).alias("first")
-    places = tables.write(placed.groupBy("_sig").agg(first, F.count(F.lit(1)).alias("copies")).select("_sig", "first.line", "first.n", "first", "copies"))
+    first = F.min(F.struct("_id", "_doc", "_at", "line")).alias("first")
+    places = tables.write(
+        lines.select("_id", "_doc", "_at", "line", "_sig", "n", prefix.alias("prefix"), sketch.alias("sketch")).groupBy("_sig")
+        .agg(first, F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("n", "prefix", "sketch")])
+        .select("_sig", "first.line", "first", "copies", "n", "prefix", "sketch")
+    )
+    placed = tables.write(lines.select("_doc", "_at", "_sig"))
+    halves.clear()
 
     # Similar lines share a token whose place leaves enough tokens behind it in both. For the
     # shorter of the two, that place is among fewer tokens than the prefix holds: it leads.
-    distinct = placed.groupBy("_sig").agg(first, F.first("prefix").alias("prefix"))
-    index = distinct.select("first.line", "first.n", F.posexplode("prefix").alias("at", "token"))
+    index = places.select("line", "n", "sketch", F.posexplode("prefix").alias("at", "token"))
     index = index.withColumn("leads", (F.col("n") - F.col("at")) * (100 + per_cent) >= 2 * F.col("n") * per_cent)
-    heads = index.groupBy("token").agg(F.min("line").alias("head"), F.max("line").alias("other"), F.max("leads").alias("led"))
-    # Only tokens that several different lines share remain.
-    shared = tables.write(index.join(heads.where("head < other and led").select("token", "head"), "token"))
+
+    def shared_part(part: int) -> DataFrame:
+        """Tokens of one part that several different lines share."""
+        some = index.where(F.pmod("token", F.lit(PARTS)) == part)
+        heads = some.groupBy("token").agg(F.min("line").alias("head"), F.max("line").alias("other"), F.max("leads").alias("led"))
+        return tables.write(some.join(heads.where("head < other and led").select("token", "head"), "token"))
+
+    shared = reduce(DataFrame.union, [shared_part(part) for part in range(PARTS)])
 
     x, y = shared.alias("x"), shared.where("leads").alias("y")
     longer = F.expr("x.n > y.n or (x.n = y.n and x.line > y.line)") & (F.col("y.n") * 100 >= F.col("x.n") * per_cent)
     follow = F.least(F.expr("x.n - x.at"), F.expr("y.n - y.at"))
     enough = follow * (100 + per_cent) >= F.expr("x.n + y.n") * per_cent
-    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & longer & enough).groupBy(F.col("x.line").alias("a"), F.col("y.line").alias("b"))
+    # Where two sketches differ, one of the sets has a token that the other lacks.
+    apart = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
+    room = (F.expr("x.n + y.n") - apart) * (100 + per_cent) >= F.expr("x.n + y.n") * 2 * per_cent
+    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & longer & enough & room).groupBy(F.col("x.line").alias("a"), F.col("y.line").alias("b"))
     pairs = pairs.agg(F.max(F.expr("x.line = x.head or y.line = x.head")).alias("to_head"))
     # Places decide which line is the later one; they are looked up for pairs, not for tokens.
     for side in "ab":
@@ -129,10 +148,10 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
 
     # Token sets of lines that can match at all, from the first place each occurs.
     open_ = pairs.select(F.col("later").alias("line")).union(pairs.select("earlier")).distinct()
-    where = places.join(open_, "line").select("line", "first._doc", "first._at").groupBy("_doc").agg(
+    where = tables.write(places.join(open_, "line").select("line", "first._doc", "first._at").groupBy("_doc").agg(
         F.collect_list(F.struct("line", "_at")).alias("_wanted")
-    )
-    wanted = texts.join(where, "_doc").select(F.split("_text", "\n").alias("_lines"), F.explode("_wanted").alias("w"))
+    ))
+    wanted = texts.where(key_filter(where, "_doc")(F.col("_doc"))).join(where, "_doc").select(F.split("_text", "\n").alias("_lines"), F.explode("_wanted").alias("w"))
     sets = wanted.select("w.line", F.get("_lines", F.col("w._at")).alias("_line"))
     sets = tables.write(sets.select("line", line_tokens(F.col("_line")).alias("tokens")).dropDuplicates(["line"]))
 
@@ -143,7 +162,7 @@ def drop_near_lines(docs: DataFrame, per_cent: int = 80, id_col: str = "doc_id",
     settled = settled.select("_sig", "matched", F.col("first._doc").alias("first_doc"), F.col("first._at").alias("first_at"))
 
     gone = tables.result(
-        placed.select("_doc", "_at", "_sig").join(settled, "_sig")
+        placed.join(settled, "_sig")
         .where("matched or _doc <> first_doc or _at <> first_at")
         .groupBy("_doc").agg(F.sort_array(F.collect_set("_at")).alias("_gone"))
     )

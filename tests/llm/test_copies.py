@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from pitwall.config import Scratch
 from pitwall.llm.exact_copies import exact_copies, text_digest
 from pitwall.llm.graph import connected_components
 from pitwall.llm.membership import key_filter
@@ -134,6 +135,23 @@ def test_lines_equal_brute_force(spark, corpus):
     assert drop_near_lines(spark.createDataFrame([], DOC)).count() == 0
 
 
+def test_lines_alike_by_chance_make_no_pairs(spark, monkeypatch):
+    rng = random.Random(8)
+    lines = [" ".join(rng.choice("abcde") for _ in range(40)) for _ in range(400)]
+    pairs, write = [], Scratch.write
+
+    def counted(self, df):
+        table = write(self, df)
+        if "to_head" in table.columns:
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "write", counted)
+    rows = drop_near_lines(spark.createDataFrame([(i, t, "s", 0.0) for i, t in enumerate(lines)], DOC)).collect()
+    assert sum(r.n_removed for r in rows) == 0
+    assert len(pairs) == 1 and pairs[0] < 10
+
+
 def test_short_lines_stay_once(spark):
     texts = ["Read more\n\none two three four\nmore", "read  more\n\nread\none two three\nONE two three four", "more\nmore read"]
     rows = drop_near_lines(spark.createDataFrame([(i, t, "s", 0.0) for i, t in enumerate(texts)], DOC)).collect()
