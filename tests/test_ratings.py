@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from pitwall.operators.ratings import pace_ratings
+from pitwall.operators.ratings import _met, pace_ratings
 from pitwall.operators.telemetry import fastest_laps
 from pitwall.sources.tables import Catalog
 
@@ -50,6 +50,15 @@ def test_no_times(spark):
     assert pace_ratings(spark.createDataFrame([], "session_id bigint, driver_id bigint, best_lap double")).count() == 0
 
 
+def test_rounds_collect_no_table_on_the_driver(spark, capsys):
+    times = spark.createDataFrame(CHAINS["chain"], "session_id bigint, driver_id bigint, time double")
+    met = _met(times, times.selectExpr("driver_id", "time as value").limit(3))
+    met.collect()
+    met.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.1"])
 def test_given_laps(spark, data_root, name):
     best = fastest_laps(Catalog(spark, f"{data_root}/{name}")["lap_times"])
